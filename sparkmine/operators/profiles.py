@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.columns import MS_PER_HOUR, safe_ratio
-from sparkmine.sources.catalog import artist_genres
+from sparkmine.sources.catalog import ARTIST_GENRES_CTE, artist_genres
+from sparkmine.sources.history import CLEAN_PLAYS_CTE
 
 BY = ("listener_id",)
 
@@ -133,3 +134,65 @@ def top_artists(enriched: DataFrame, by: Sequence[str] = BY, n: int = 50) -> Dat
         "genres",
         "popularity",
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the raw tables.
+
+PROFILE_CTE = """prof AS (
+  SELECT listener_id, artist, count(*) AS plays, CAST(sum(ms_played) AS BIGINT) AS total_ms,
+         count(DISTINCT track) AS unique_tracks, min(ts) AS first_listen, max(ts) AS last_listen
+  FROM plays GROUP BY listener_id, artist
+)"""
+
+ENRICHED_CTE = """enr AS (
+  SELECT p.listener_id, p.artist, p.plays, p.total_ms, p.unique_tracks,
+         coalesce(c.popularity, 0.0) AS popularity, coalesce(c.genres, []::VARCHAR[]) AS genres
+  FROM prof p LEFT JOIN cat c ON p.artist = c.artist
+)"""
+
+HISTORY_SUMMARY_SQL = f"""WITH {CLEAN_PLAYS_CTE}
+SELECT listener_id, count(*) AS plays, count(DISTINCT artist) AS artists, min(ts) AS first_ts, max(ts) AS last_ts
+FROM plays GROUP BY listener_id"""
+
+ARTIST_PROFILE_SQL = f"""WITH {CLEAN_PLAYS_CTE}, {PROFILE_CTE}
+SELECT * FROM prof"""
+
+ENRICH_ARTISTS_SQL = f"""WITH {CLEAN_PLAYS_CTE}, {ARTIST_GENRES_CTE}, {PROFILE_CTE}, {ENRICHED_CTE}
+SELECT * FROM enr"""
+
+ARTIST_HOUR_PROFILE_SQL = f"""WITH {CLEAN_PLAYS_CTE}
+SELECT listener_id, artist, CAST(hour(ts) AS INTEGER) AS hour, sum(ms_played) / 3600000.0 AS hours
+FROM plays GROUP BY listener_id, artist, hour(ts)"""
+
+ARTIST_REACH_SQL = f"""WITH {CLEAN_PLAYS_CTE}
+SELECT artist, count(DISTINCT listener_id) AS listeners, count(*) AS plays, sum(ms_played) / 3600000.0 AS hours
+FROM plays GROUP BY artist"""
+
+REPEAT_HISTOGRAM_SQL = f"""WITH {CLEAN_PLAYS_CTE}
+SELECT listener_id, play_count, count(*) AS artists
+FROM (SELECT listener_id, artist, count(*) AS play_count FROM plays GROUP BY listener_id, artist)
+GROUP BY listener_id, play_count"""
+
+DISCOVERY_SOURCES_SQL = f"""WITH {CLEAN_PLAYS_CTE}
+SELECT listener_id, 'new_discovery' AS bucket, count(DISTINCT artist) AS n FROM plays GROUP BY listener_id"""
+
+CATALOG_COVERAGE_SQL = f"""WITH {CLEAN_PLAYS_CTE}
+SELECT p.listener_id, count(*) AS plays,
+       count(*) FILTER (WHERE c.artist IS NOT NULL) AS covered_plays,
+       (count(*) FILTER (WHERE c.artist IS NOT NULL)) / count(*) AS share,
+       count(DISTINCT p.artist) FILTER (WHERE c.artist IS NULL) AS missing_artists
+FROM plays p LEFT JOIN (SELECT DISTINCT artist FROM artist_catalog) c ON p.artist = c.artist
+GROUP BY p.listener_id"""
+
+ARTIST_NAME_MISMATCHES_SQL = f"""WITH {CLEAN_PLAYS_CTE},
+played AS (SELECT artist, count(*) AS plays FROM plays GROUP BY artist),
+missing AS (SELECT * FROM played WHERE artist NOT IN (SELECT artist FROM artist_catalog WHERE artist IS NOT NULL))
+SELECT m.artist AS played_name, min(c.artist) AS catalog_name, m.plays
+FROM missing m JOIN artist_catalog c ON lower(trim(m.artist)) = lower(trim(c.artist))
+GROUP BY m.artist, m.plays"""
+
+TOP_ARTISTS_SQL = f"""WITH {CLEAN_PLAYS_CTE}, {ARTIST_GENRES_CTE}, {PROFILE_CTE}, {ENRICHED_CTE}
+SELECT listener_id, rank, artist, plays, hours, unique_tracks, genres, popularity FROM (
+  SELECT *, total_ms / 3600000.0 AS hours,
+         row_number() OVER (PARTITION BY listener_id ORDER BY plays DESC, artist) AS rank
+  FROM enr) WHERE rank <= 50"""

@@ -178,3 +178,125 @@ def score_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked mainstream and hidden-gem recommendations for every listener."""
     return recommend.recommend(recommend.score_candidates(load_enriched(spark, tables_dir)))
+
+
+def listener_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per listener: plays, artists, hours, sessions, longest streak and top artist."""
+    from pyspark.sql import functions as F
+
+    from sparkmine.functions.columns import MS_PER_HOUR
+
+    plays = load_plays(spark, tables_dir)
+    base = plays.groupBy("listener_id").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct("artist").alias("artists"),
+        (F.sum("ms_played") / F.lit(MS_PER_HOUR)).alias("hours"),
+    )
+    n_sessions = sess.sessions(plays).groupBy("listener_id").agg(F.count(F.lit(1)).alias("sessions"))
+    streak = sequences.listening_streaks(plays).groupBy("listener_id").agg(F.max("days").alias("longest_streak"))
+    counts = plays.groupBy("listener_id", "artist").agg(F.count(F.lit(1)).alias("n"))
+    top = counts.groupBy("listener_id").agg(F.min_by("artist", F.struct(-F.col("n"), F.col("artist"))).alias("top_artist"))
+    out = base.join(n_sessions, "listener_id", "left").join(streak, "listener_id", "left").join(top, "listener_id", "left")
+    return out.select(
+        "listener_id",
+        "plays",
+        "artists",
+        "hours",
+        F.coalesce(F.col("sessions"), F.lit(0)).cast("bigint").alias("sessions"),
+        F.coalesce(F.col("longest_streak"), F.lit(0)).cast("int").alias("longest_streak"),
+        "top_artist",
+    )
+
+
+def approx_distinct_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct artists per listener and month (HyperLogLog++, about 1% error)."""
+    from pyspark.sql import functions as F
+
+    from sparkmine.functions.columns import month_label
+
+    plays = load_plays(spark, tables_dir)
+    return plays.groupBy("listener_id", month_label("ts").alias("month")).agg(
+        F.approx_count_distinct("artist", rsd=0.01).alias("artists")
+    )
+
+
+# Report tables written by ``listening_report``, each a job of this module.
+REPORT_TABLES = [
+    "history_summary",
+    "top_artists",
+    "hourly_distribution",
+    "weekday_distribution",
+    "quarterly_distribution",
+    "monthly_evolution",
+    "monthly_favorites",
+    "sessions",
+    "session_summary",
+    "session_histogram",
+    "listening_streaks",
+    "repeat_histogram",
+    "artist_paths",
+    "genre_expertise",
+    "genre_pairs",
+    "genre_flow",
+    "genre_flow_matrix",
+    "discovery_rate",
+    "genre_exploration",
+    "recommendations",
+]
+
+
+def write_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Run the whole listening analysis for every listener and write each report table.
+
+    Clean plays and enriched profiles are shared by many tables, so they are
+    written once under ``out_dir`` and every report table reads them back. Returns
+    one row per table with its row count and folder.
+    """
+    from pyspark.sql import functions as F
+
+    plays = load_plays(spark, tables_dir)
+    catalog = load_catalog(spark, tables_dir)
+    plays.write.mode("errorifexists").parquet(f"{out_dir}/_plays")
+    plays = spark.read.parquet(f"{out_dir}/_plays")
+    enriched = profiles.enrich_artists(profiles.artist_profile(plays), catalog)
+    enriched.write.mode("errorifexists").parquet(f"{out_dir}/_enriched")
+    enriched = spark.read.parquet(f"{out_dir}/_enriched")
+    session_table = sess.sessions(plays)
+    session_table.write.mode("errorifexists").parquet(f"{out_dir}/sessions")
+    session_table = spark.read.parquet(f"{out_dir}/sessions")
+    flow = genres.genre_flow(plays, catalog)
+    flow.write.mode("errorifexists").parquet(f"{out_dir}/genre_flow")
+    flow = spark.read.parquet(f"{out_dir}/genre_flow")
+    exploration = discovery.genre_exploration(plays, catalog)
+    tables = {
+        "history_summary": profiles.history_summary(plays),
+        "top_artists": profiles.top_artists(enriched),
+        "hourly_distribution": temporal.hourly_distribution(plays),
+        "weekday_distribution": temporal.weekday_distribution(plays),
+        "quarterly_distribution": temporal.quarterly_distribution(plays),
+        "monthly_evolution": temporal.monthly_evolution(plays),
+        "monthly_favorites": temporal.monthly_favorites(plays),
+        "session_summary": sess.session_summary(session_table),
+        "session_histogram": sess.session_histogram(session_table),
+        "listening_streaks": sequences.listening_streaks(plays),
+        "repeat_histogram": profiles.repeat_histogram(plays),
+        "artist_paths": sequences.artist_paths(plays),
+        "genre_expertise": genres.genre_expertise(enriched),
+        "genre_pairs": genres.genre_pairs(enriched),
+        "genre_flow_matrix": genres.genre_flow_matrix(flow),
+        "discovery_rate": discovery.discovery_rate(plays),
+        "genre_exploration": exploration,
+        "recommendations": recommend.recommend(recommend.score_candidates(enriched)),
+    }
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    written = ["sessions", "genre_flow", *tables]
+    counts = [(name, spark.read.parquet(f"{out_dir}/{name}").count(), f"{out_dir}/{name}") for name in written]
+    return spark.createDataFrame(counts, "table string, rows bigint, path string").orderBy(F.col("table"))
+
+
+def listening_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole listening report, written under the shared folder."""
+    from sparkmine.session import new_output_dir
+
+    return write_report(spark, tables_dir, new_output_dir(spark, "listening_report"))

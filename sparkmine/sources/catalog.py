@@ -21,7 +21,7 @@ CATALOG_SCHEMA = T.StructType(
         T.StructField("related_artists", T.ArrayType(T.StringType())),
         T.StructField("top_tracks", T.ArrayType(T.StringType())),
         T.StructField("followers", T.LongType()),
-        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
     ]
 )
 
@@ -44,3 +44,13 @@ def typed_catalog(catalog_raw: DataFrame) -> DataFrame:
         string_set("related_artists").alias("related_artists"),
         F.coalesce(F.col("top_tracks"), F.array().cast("array<string>")).alias("top_tracks"),
     )
+
+
+# Typed catalog genres as a DuckDB common table expression, for the reference SQL of the jobs.
+ARTIST_GENRES_CTE = """cat AS (
+  SELECT artist,
+         CASE WHEN try_cast(trim(popularity) AS DOUBLE) IS NULL OR isnan(try_cast(trim(popularity) AS DOUBLE))
+              THEN 0.0 ELSE try_cast(trim(popularity) AS DOUBLE) END AS popularity,
+         coalesce(list_sort(list_distinct(genres)), []::VARCHAR[]) AS genres
+  FROM artist_catalog
+)"""

@@ -60,3 +60,43 @@ def clean_plays(raw: DataFrame) -> DataFrame:
         F.col("track_uri"),
         F.col("source_file"),
     )
+
+
+# Clean plays as a DuckDB common table expression, for the reference SQL of the jobs.
+CLEAN_PLAYS_CTE = """plays AS (
+  SELECT listener_id,
+         strptime(ts, '%Y-%m-%dT%H:%M:%SZ') AS ts,
+         master_metadata_album_artist_name AS artist,
+         master_metadata_track_name AS track,
+         ms_played,
+         track_uri
+  FROM play_history
+  WHERE master_metadata_track_name IS NOT NULL AND master_metadata_album_artist_name IS NOT NULL
+)"""
+
+
+def read_exports(spark, path: str, fmt: str = "json") -> tuple[DataFrame, DataFrame]:
+    """Read export records with the declared schema; return (records, unreadable files).
+
+    JSON exports are one array per file. A file holding any record that does not
+    parse is skipped whole and listed among the unreadable files, so that a partly
+    corrupt export never leaves half of its plays behind. Parquet landings are read
+    with corrupt files skipped; a listed file that yields no row is reported.
+    """
+    if fmt == "json":
+        schema = T.StructType([*EXPORT_SCHEMA.fields, T.StructField("_corrupt_record", T.StringType())])
+        raw = (
+            spark.read.schema(schema)
+            .option("multiLine", True)
+            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "_corrupt_record")
+            .json(path)
+            .withColumn("_file", F.input_file_name())
+        )
+        bad = raw.where(F.col("_corrupt_record").isNotNull()).select("_file").distinct()
+        good = raw.join(bad, on="_file", how="left_anti").drop("_corrupt_record")
+        return good.drop("_file"), bad.withColumnRenamed("_file", "file")
+    raw = spark.read.schema(EXPORT_SCHEMA).option("ignoreCorruptFiles", "true").parquet(path)
+    listed = spark.createDataFrame([(f,) for f in raw.inputFiles()], "file string")
+    seen = raw.select(F.input_file_name().alias("file")).distinct()
+    return raw, listed.join(seen, on="file", how="left_anti")
