@@ -1,0 +1,143 @@
+"""Decoding PNG bytes into pixel arrays, for images that arrive as binary columns.
+
+Handles non-interlaced PNGs of grey, grey+alpha, RGB, RGBA and palette colour types
+at 8 or 16 bits per sample. Anything else, and any truncated or damaged file,
+raises ``ValueError``.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+
+# Samples per pixel of each PNG colour type.
+CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+
+
+def _chunks(data: bytes):
+    pos = len(SIGNATURE)
+    while True:
+        if pos + 8 > len(data):
+            raise ValueError("truncated chunk header")
+        length, kind = struct.unpack(">I4s", data[pos : pos + 8])
+        end = pos + 8 + length + 4
+        if end > len(data):
+            raise ValueError("truncated chunk")
+        body = data[pos + 8 : pos + 8 + length]
+        (crc,) = struct.unpack(">I", data[pos + 8 + length : end])
+        if zlib.crc32(kind + body) & 0xFFFFFFFF != crc:
+            raise ValueError("chunk checksum mismatch")
+        yield kind, body
+        if kind == b"IEND":
+            return
+        pos = end
+
+
+def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
+    rows = np.frombuffer(raw, dtype=np.uint8)
+    if rows.size != height * (stride + 1):
+        raise ValueError("image data has the wrong size")
+    rows = rows.reshape(height, stride + 1)
+    out = np.zeros((height, stride), dtype=np.uint8)
+    prev = np.zeros(stride, dtype=np.int32)
+    for y in range(height):
+        ftype, line = rows[y, 0], rows[y, 1:].astype(np.int32)
+        if ftype == 0:
+            cur = line
+        elif ftype == 2:
+            cur = (line + prev) & 0xFF
+        elif ftype in (1, 3, 4):
+            cur = line.copy()
+            for x in range(stride):
+                a = cur[x - bpp] if x >= bpp else 0
+                if ftype == 1:
+                    cur[x] = (cur[x] + a) & 0xFF
+                elif ftype == 3:
+                    cur[x] = (cur[x] + ((a + prev[x]) >> 1)) & 0xFF
+                else:
+                    b, c = prev[x], (prev[x - bpp] if x >= bpp else 0)
+                    p = a + b - c
+                    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
+                    pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
+                    cur[x] = (cur[x] + pred) & 0xFF
+        else:
+            raise ValueError(f"unknown filter type {ftype}")
+        out[y] = cur
+        prev = cur
+    return out
+
+
+def decode(data: bytes) -> np.ndarray:
+    """Pixels as uint8 (height, width, channels); palette images come out as RGB(A)."""
+    if data is None or not data.startswith(SIGNATURE):
+        raise ValueError("not a PNG file")
+    header, palette, alpha, idat, ended = None, None, None, [], False
+    for kind, body in _chunks(data):
+        if kind == b"IHDR":
+            header = struct.unpack(">IIBBBBB", body)
+        elif kind == b"PLTE":
+            palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
+        elif kind == b"tRNS":
+            alpha = np.frombuffer(body, dtype=np.uint8)
+        elif kind == b"IDAT":
+            idat.append(body)
+        elif kind == b"IEND":
+            ended = True
+    if header is None or not ended or not idat:
+        raise ValueError("incomplete PNG")
+    width, height, depth, ctype, _, _, interlace = header
+    if ctype not in CHANNELS or depth not in (8, 16) or interlace != 0 or width == 0 or height == 0:
+        raise ValueError("unsupported PNG layout")
+    try:
+        raw = zlib.decompress(b"".join(idat))
+    except zlib.error as exc:
+        raise ValueError(f"damaged image data: {exc}") from exc
+    samples = CHANNELS[ctype]
+    bpp = samples * depth // 8
+    pix = _unfilter(raw, height, width * bpp, bpp)
+    if depth == 16:
+        pix = pix.reshape(height, width * samples, 2)[:, :, 0]
+    pix = pix.reshape(height, width, samples)
+    if ctype == 3:
+        if palette is None:
+            raise ValueError("palette image without palette")
+        idx = pix[:, :, 0]
+        if idx.max() >= len(palette):
+            raise ValueError("palette index out of range")
+        rgb = palette[idx]
+        if alpha is not None:
+            a = np.full(len(palette), 255, dtype=np.uint8)
+            a[: len(alpha)] = alpha[: len(palette)]
+            rgb = np.concatenate([rgb, a[idx][:, :, None]], axis=2)
+        pix = rgb
+    return pix
+
+
+def grey(pix: np.ndarray) -> np.ndarray:
+    """Luma 0.299 R + 0.587 G + 0.114 B rounded to 8 bits; grey images pass through; alpha is ignored."""
+    if pix.shape[2] in (1, 2):
+        return pix[:, :, 0].astype(np.float64)
+    rgb = pix[:, :, :3].astype(np.float64)
+    return np.clip(np.floor(rgb @ np.array([0.299, 0.587, 0.114]) + 0.5), 0, 255)
+
+
+def _bilinear_weights(src: int, dst: int) -> np.ndarray:
+    """(dst, src) weights of an antialiased bilinear resample: a triangle filter widened by the scale."""
+    scale = src / dst
+    support = max(scale, 1.0)
+    centers = (np.arange(dst) + 0.5) * scale
+    xs = np.arange(src) + 0.5
+    w = np.clip(1.0 - np.abs(xs[None, :] - centers[:, None]) / support, 0.0, None)
+    return w / w.sum(axis=1, keepdims=True)
+
+
+def resize(img: np.ndarray, height: int, width: int) -> np.ndarray:
+    """Antialiased bilinear resize of a 2-D image, ignoring aspect ratio; identity at the same size."""
+    if img.shape == (height, width):
+        return img
+    out = _bilinear_weights(img.shape[0], height) @ img @ _bilinear_weights(img.shape[1], width).T
+    return np.clip(np.floor(out + 0.5), 0, 255)
