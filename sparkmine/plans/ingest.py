@@ -73,3 +73,28 @@ def catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     upsert_catalog(spark, table_dir, updates)
     upsert_catalog(spark, table_dir, updates)
     return read_latest(spark, table_dir)
+
+
+# Reference SQL (DuckDB) over the raw tables.
+HISTORY_INGEST_SQL = """SELECT listener_id, strptime(ts, '%Y-%m-%dT%H:%M:%SZ') AS ts,
+       master_metadata_album_artist_name AS artist, master_metadata_track_name AS track, ms_played, source_file
+FROM play_history
+WHERE master_metadata_track_name IS NOT NULL AND master_metadata_album_artist_name IS NOT NULL"""
+
+CATALOG_INGEST_SQL = """SELECT artist,
+       CASE WHEN try_cast(trim(popularity) AS DOUBLE) IS NULL OR isnan(try_cast(trim(popularity) AS DOUBLE))
+            THEN 0.0 ELSE try_cast(trim(popularity) AS DOUBLE) END AS popularity,
+       coalesce(list_sort(list_distinct(genres)), []::VARCHAR[]) AS genres,
+       coalesce(list_sort(list_distinct(related_artists)), []::VARCHAR[]) AS related_artists,
+       coalesce(top_tracks, []::VARCHAR[]) AS top_tracks
+FROM artist_catalog"""
+
+PLAY_QUARANTINE_SQL = """SELECT listener_id, source_file, ts, 'missing_track_or_artist' AS reason FROM play_history
+WHERE master_metadata_track_name IS NULL OR master_metadata_album_artist_name IS NULL
+UNION ALL
+SELECT listener_id, source_file, ts, 'repeat' AS reason FROM (
+  SELECT *, row_number() OVER (PARTITION BY listener_id, source_file, ts, ms_played, platform, conn_country,
+      master_metadata_track_name, master_metadata_album_artist_name, master_metadata_album_album_name, track_uri,
+      reason_start, reason_end, shuffle, skipped, offline) AS copy FROM play_history
+  WHERE master_metadata_track_name IS NOT NULL AND master_metadata_album_artist_name IS NOT NULL
+) WHERE copy > 1"""

@@ -300,3 +300,26 @@ def listening_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sparkmine.session import new_output_dir
 
     return write_report(spark, tables_dir, new_output_dir(spark, "listening_report"))
+
+
+# Reference SQL (DuckDB) for ``listener_overview`` over the raw tables.
+def _overview_sql() -> str:
+    from sparkmine.operators.sessions import SESSIONS_CTE
+    from sparkmine.sources.history import CLEAN_PLAYS_CTE
+
+    return f"""WITH {CLEAN_PLAYS_CTE}, {SESSIONS_CTE},
+d AS (SELECT DISTINCT listener_id, CAST(ts AS DATE) AS day FROM plays),
+g AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY listener_id ORDER BY day) AS INTEGER) AS grp FROM d),
+st AS (SELECT listener_id, max(n) AS longest FROM (SELECT listener_id, grp, count(*) AS n FROM g GROUP BY 1, 2 HAVING count(*) >= 3)
+       GROUP BY 1),
+ss AS (SELECT listener_id, count(*) AS n FROM sess GROUP BY 1),
+ta AS (SELECT listener_id, artist FROM (SELECT listener_id, artist, row_number() OVER (PARTITION BY listener_id
+        ORDER BY count(*) DESC, artist) AS r FROM plays GROUP BY 1, 2) WHERE r = 1),
+b AS (SELECT listener_id, count(*) AS plays, count(DISTINCT artist) AS artists, sum(ms_played) / 3600000.0 AS hours
+      FROM plays GROUP BY 1)
+SELECT b.listener_id, b.plays, b.artists, b.hours, CAST(coalesce(ss.n, 0) AS BIGINT) AS sessions,
+       CAST(coalesce(st.longest, 0) AS INTEGER) AS longest_streak, ta.artist AS top_artist
+FROM b LEFT JOIN ss USING (listener_id) LEFT JOIN st USING (listener_id) LEFT JOIN ta USING (listener_id)"""
+
+
+LISTENER_OVERVIEW_SQL = _overview_sql()
