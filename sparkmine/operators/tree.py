@@ -13,6 +13,7 @@ can be cut at any depth.
 
 from __future__ import annotations
 
+import math
 import time
 from dataclasses import dataclass, field
 
@@ -68,19 +69,55 @@ def class_counts(labels: list, label: str = "label") -> list[Column]:
     return [F.count_if(F.col(label) == F.lit(c)).alias(f"_c{i}") for i, c in enumerate(labels)]
 
 
-def split_gains(rows: DataFrame, labels: list, criterion: str = "gini", features: str = "features", label: str = "label") -> DataFrame:
-    """Gain of every candidate (node, feature, threshold) with both sides non-empty."""
+def split_gains(
+    rows: DataFrame, labels: list, criterion: str = "gini", features: str = "features", label: str = "label", buckets: int = 1
+) -> DataFrame:
+    """Gain of every candidate (node, feature, threshold) with both sides non-empty.
+
+    Left-side class counts are prefix sums over a feature's sorted distinct values.
+    So that one feature's values never sit in one task, the values of every (node,
+    feature) are cut into ``buckets`` ranges at approximate quantiles; prefix sums
+    run within each range and per-range totals, summed over the earlier ranges, are
+    added back. The result is exact whatever the cut points. With ``buckets=1`` one
+    window per (node, feature) does it, which suits small inputs.
+    """
     k = len(labels)
     ex = rows.select("_node", F.posexplode(features).alias("feature", "threshold"), label)
     per_value = ex.groupBy("_node", "feature", "threshold").agg(*class_counts(labels, label))
-    w = Window.partitionBy("_node", "feature").orderBy("threshold")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    if buckets <= 1:
+        per_value = per_value.withColumn("_b", F.lit(0))
+        upto = Window.partitionBy("_node", "feature").orderBy("threshold").rowsBetween(Window.unboundedPreceding, 0)
+        whole_nf = Window.partitionBy("_node", "feature")
+        cum = per_value
+        for i in range(k):
+            cum = cum.withColumn(f"_l{i}", F.sum(f"_c{i}").over(upto)).withColumn(f"_t{i}", F.sum(f"_c{i}").over(whole_nf))
+            cum = cum.withColumn(f"_o{i}", F.lit(0))
+        return _gains(cum, k, criterion)
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = per_value.groupBy("_node", "feature").agg(F.percentile_approx("threshold", cuts, 10_000).alias("_bounds"))
+    pv = per_value.join(bounds, on=["_node", "feature"], how="inner").withColumn(
+        "_b", F.size(F.filter("_bounds", lambda b: b < F.col("threshold")))
+    ).drop("_bounds")
+    local = Window.partitionBy("_node", "feature", "_b").orderBy("threshold").rowsBetween(Window.unboundedPreceding, 0)
+    cum = pv
+    for i in range(k):
+        cum = cum.withColumn(f"_l{i}", F.sum(f"_c{i}").over(local))
+    totals = pv.groupBy("_node", "feature", "_b").agg(*[F.sum(f"_c{i}").alias(f"_bt{i}") for i in range(k)])
+    across = Window.partitionBy("_node", "feature").orderBy("_b")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("_node", "feature")
-    cum = per_value
+    offsets = totals
     for i in range(k):
-        cum = cum.withColumn(f"_l{i}", F.sum(f"_c{i}").over(upto)).withColumn(f"_t{i}", F.sum(f"_c{i}").over(whole))
-    left = [F.col(f"_l{i}") for i in range(k)]
-    right = [F.col(f"_t{i}") - F.col(f"_l{i}") for i in range(k)]
+        offsets = offsets.withColumn(f"_o{i}", F.coalesce(F.sum(f"_bt{i}").over(earlier), F.lit(0))).withColumn(
+            f"_t{i}", F.sum(f"_bt{i}").over(whole)
+        )
+    cum = cum.join(offsets.select("_node", "feature", "_b", *[f"_o{i}" for i in range(k)], *[f"_t{i}" for i in range(k)]), on=["_node", "feature", "_b"])
+    return _gains(cum, k, criterion)
+
+
+def _gains(cum: DataFrame, k: int, criterion: str) -> DataFrame:
+    left = [F.col(f"_l{i}") + F.col(f"_o{i}") for i in range(k)]
+    right = [F.col(f"_t{i}") - left[i] for i in range(k)]
     total = [F.col(f"_t{i}") for i in range(k)]
     nl, nr = sum(left, F.lit(0)), sum(right, F.lit(0))
     n = nl + nr
@@ -91,12 +128,25 @@ def split_gains(rows: DataFrame, labels: list, criterion: str = "gini", features
     )
 
 
-def best_splits(rows: DataFrame, labels: list, criterion: str = "gini", features: str = "features", label: str = "label") -> DataFrame:
-    """The winning candidate of every node: highest gain, then lowest feature, then lowest threshold."""
-    gains = split_gains(rows, labels, criterion, features, label)
-    order = [F.col("gain").desc(), F.col("feature").asc(), F.col("threshold").asc()]
-    best = gains.withColumn("_r", F.row_number().over(Window.partitionBy("_node").orderBy(*order)))
-    return best.where(F.col("_r") == 1).drop("_r")
+def best_splits(
+    rows: DataFrame, labels: list, criterion: str = "gini", features: str = "features", label: str = "label", buckets: int = 1
+) -> DataFrame:
+    """The winning candidate of every node: highest gain, then lowest feature, then lowest threshold.
+
+    A grouped minimum of (-gain, feature, threshold), combined map-side, so a node's
+    candidates never meet in one task.
+    """
+    gains = split_gains(rows, labels, criterion, features, label, buckets)
+    key = F.struct((-F.col("gain")).alias("neg"), F.col("feature").alias("feature"), F.col("threshold").alias("threshold"))
+    best = gains.groupBy("_node").agg(F.min(F.struct(key.alias("k"), F.col("n_left"), F.col("n_right"))).alias("_b"))
+    return best.select(
+        "_node",
+        F.col("_b.k.feature").alias("feature"),
+        F.col("_b.k.threshold").alias("threshold"),
+        (-F.col("_b.k.neg")).alias("gain"),
+        F.col("_b.n_left").alias("n_left"),
+        F.col("_b.n_right").alias("n_right"),
+    )
 
 
 @dataclass
@@ -182,12 +232,15 @@ def fit_tree(
     features: str = "features",
     label: str = "label",
     id_col: str = "row_id",
+    rows_per_bucket: int = 500_000,
 ) -> TreeModel:
     """Grow the tree greedily from depth 0 on valid rows (no null or NaN features).
 
     A node is a leaf when it has fewer than ``min_samples_split`` rows, is pure, is
     at ``max_depth`` or has no split with two non-empty sides. Rows of each level
-    are checkpointed to the shared folder, so a lost executor costs one level.
+    are checkpointed to the shared folder, so a lost executor costs one level. The
+    split search cuts each feature's values into one range per ``rows_per_bucket``
+    rows of the level (at most 64).
     """
     _check_criterion(criterion)
     spark = df.sparkSession
@@ -214,7 +267,9 @@ def fit_tree(
         chosen = {}
         if splittable:
             cand = rows.where(F.col("_node").isin(splittable))
-            for r in best_splits(cand, labels, criterion, features, label).collect():
+            level_rows = sum(level[i]["rows"] for i in splittable)
+            buckets = min(64, max(1, math.ceil(level_rows / rows_per_bucket)))
+            for r in best_splits(cand, labels, criterion, features, label, buckets).collect():
                 chosen[r["_node"]] = r
         new_open = []
         for i in open_ids:

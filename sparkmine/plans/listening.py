@@ -209,14 +209,14 @@ def listener_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct artists per listener and month (HyperLogLog++, about 1% error)."""
+    """Estimated distinct artists per listener and month (HyperLogLog++ with 0.3% relative deviation)."""
     from pyspark.sql import functions as F
 
     from sparkmine.functions.columns import month_label
 
     plays = load_plays(spark, tables_dir)
     return plays.groupBy("listener_id", month_label("ts").alias("month")).agg(
-        F.approx_count_distinct("artist", rsd=0.01).alias("artists")
+        F.approx_count_distinct("artist", rsd=0.003).alias("artists")
     )
 
 

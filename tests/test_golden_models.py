@@ -157,3 +157,13 @@ def test_probabilities_sum_to_one(spark):
     names = F.create_map(*[x for i in range(10) for x in (F.lit(i), F.lit(f"c{i}"))])
     p = mlp.predict_proba(mlp.forward(rows, model, keep=["image_id"]), names).collect()[0]
     assert sum(p["probabilities"]) == pytest.approx(1.0, abs=1e-6) and len(p["probabilities"]) == 10
+
+
+def test_bucketed_split_search_grows_the_same_tree(spark):
+    rng = np.random.default_rng(5)
+    x = np.round(rng.normal(size=(400, 3)), 1)
+    y = ((x[:, 0] > 0.2) & (x[:, 2] < 0.5)).astype(int)
+    df = _rows(spark, x.tolist(), y.tolist())
+    plain = tree.fit_tree(df, max_depth=4)
+    bucketed = tree.fit_tree(df, max_depth=4, rows_per_bucket=40)
+    assert plain.nodes == bucketed.nodes
