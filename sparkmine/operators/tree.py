@@ -85,13 +85,16 @@ def split_gains(
     ex = rows.select("_node", F.posexplode(features).alias("feature", "threshold"), label)
     per_value = ex.groupBy("_node", "feature", "threshold").agg(*class_counts(labels, label))
     if buckets <= 1:
-        per_value = per_value.withColumn("_b", F.lit(0))
-        upto = Window.partitionBy("_node", "feature").orderBy("threshold").rowsBetween(Window.unboundedPreceding, 0)
-        whole_nf = Window.partitionBy("_node", "feature")
-        cum = per_value
-        for i in range(k):
-            cum = cum.withColumn(f"_l{i}", F.sum(f"_c{i}").over(upto)).withColumn(f"_t{i}", F.sum(f"_c{i}").over(whole_nf))
-            cum = cum.withColumn(f"_o{i}", F.lit(0))
+        # Both frames share one partitioning and ordering, so Spark computes them in a single window pass.
+        ordered = Window.partitionBy("_node", "feature").orderBy("threshold")
+        upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+        whole_nf = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        cum = per_value.select(
+            "_node", "feature", "threshold",
+            *[F.sum(f"_c{i}").over(upto).alias(f"_l{i}") for i in range(k)],
+            *[F.sum(f"_c{i}").over(whole_nf).alias(f"_t{i}") for i in range(k)],
+            *[F.lit(0).alias(f"_o{i}") for i in range(k)],
+        )
         return _gains(cum, k, criterion)
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = per_value.groupBy("_node", "feature").agg(F.percentile_approx("threshold", cuts, 10_000).alias("_bounds"))
@@ -99,18 +102,16 @@ def split_gains(
         "_b", F.size(F.filter("_bounds", lambda b: b < F.col("threshold")))
     ).drop("_bounds")
     local = Window.partitionBy("_node", "feature", "_b").orderBy("threshold").rowsBetween(Window.unboundedPreceding, 0)
-    cum = pv
-    for i in range(k):
-        cum = cum.withColumn(f"_l{i}", F.sum(f"_c{i}").over(local))
+    cum = pv.select("_node", "feature", "_b", "threshold", *[F.sum(f"_c{i}").over(local).alias(f"_l{i}") for i in range(k)])
     totals = pv.groupBy("_node", "feature", "_b").agg(*[F.sum(f"_c{i}").alias(f"_bt{i}") for i in range(k)])
     across = Window.partitionBy("_node", "feature").orderBy("_b")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("_node", "feature")
-    offsets = totals
-    for i in range(k):
-        offsets = offsets.withColumn(f"_o{i}", F.coalesce(F.sum(f"_bt{i}").over(earlier), F.lit(0))).withColumn(
-            f"_t{i}", F.sum(f"_bt{i}").over(whole)
-        )
+    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = totals.select(
+        "_node", "feature", "_b",
+        *[F.coalesce(F.sum(f"_bt{i}").over(earlier), F.lit(0)).alias(f"_o{i}") for i in range(k)],
+        *[F.sum(f"_bt{i}").over(whole).alias(f"_t{i}") for i in range(k)],
+    )
     cum = cum.join(offsets.select("_node", "feature", "_b", *[f"_o{i}" for i in range(k)], *[f"_t{i}" for i in range(k)]), on=["_node", "feature", "_b"])
     return _gains(cum, k, criterion)
 
