@@ -33,7 +33,8 @@ def _append_batch(table_dir: str):
             stored = spark.read.parquet(table_dir).where((F.col("batch") != batch_id) & F.col("day").isin(days))
             cond = [new[c].eqNullSafe(stored[c]) for c in KEY]
             new = new.join(stored, cond, "left_anti")
-        new.write.mode("overwrite").partitionBy("day").parquet(batch_dir(table_dir, batch_id))
+        # Rebalancing by day writes about one file per day, and adaptive execution still splits an oversized day.
+        new.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(batch_dir(table_dir, batch_id))
 
     return write
 
