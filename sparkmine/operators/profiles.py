@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.functions.columns import MS_PER_HOUR, safe_ratio
+from sparkmine.functions.columns import MS_PER_HOUR, month_label, safe_ratio
 from sparkmine.sources.catalog import ARTIST_GENRES_CTE, artist_genres
 from sparkmine.sources.history import CLEAN_PLAYS_CTE
 
@@ -119,6 +119,20 @@ def artist_name_mismatches(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def approx_distinct_artists(plays: DataFrame, by: Sequence[str] = BY, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct artist names per group and month from a mergeable HLL sketch.
+
+    Small groups stay in the sketch's list and set modes, which keep 26-bit
+    coupons and are exact in practice; groups past a few thousand artists switch
+    to the fixed 2^lg_k-register form (about 8 KB and 0.8% relative standard error
+    at lg_k = 14). A dense sketch would lose whole artists to register collisions
+    in small groups, where one lost artist is already several percent.
+    """
+    return plays.groupBy(*by, month_label("ts").alias("month")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("artist", lg_k)).alias("artists")
+    )
+
+
 def top_artists(enriched: DataFrame, by: Sequence[str] = BY, n: int = 50) -> DataFrame:
     """Each listener's ``n`` most played artists, ties by name."""
     from sparkmine.operators.ranking import top_n

@@ -209,22 +209,7 @@ def listener_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct artists per listener and month from a mergeable HLL sketch (log2 K = 14).
-
-    Small groups stay in the sketch's list and set modes, which keep 26-bit
-    coupons and are exact in practice; groups past a few thousand artists switch
-    to the fixed 2^14-register form (about 8 KB, 0.8% relative standard error).
-    A dense sketch would lose whole artists to register collisions in small
-    groups, where one lost artist is already several percent.
-    """
-    from pyspark.sql import functions as F
-
-    from sparkmine.functions.columns import month_label
-
-    plays = load_plays(spark, tables_dir)
-    return plays.groupBy("listener_id", month_label("ts").alias("month")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("artist", 14)).alias("artists")
-    )
+    return profiles.approx_distinct_artists(load_plays(spark, tables_dir))
 
 
 # Report tables written by ``listening_report``, each a job of this module.

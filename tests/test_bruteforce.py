@@ -80,6 +80,43 @@ def test_approximate_distinct_artists_within_five_percent(spark, sf001):
     assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
+def test_distinct_artist_sketch_on_many_small_groups(spark):
+    from pyspark.sql import functions as F
+
+    from sparkmine.operators import profiles
+
+    # Made-up plays: group g (listener g // 4, month 1 + g % 4 of 2024) holds 1 + g % 60 artists,
+    # each played 1 + g % 3 times; every seventh group also holds case and spacing variants of a
+    # name, which are different names. Listener 999 has 20,000 artists in one month.
+    g = spark.range(2000).select(F.col("id").alias("g"))
+    small = g.select(
+        "g", F.explode(F.sequence(F.lit(1), (F.lit(1) + F.col("g") % 60).cast("int"))).alias("a")
+    ).select("g", "a", F.explode(F.sequence(F.lit(1), (F.lit(1) + F.col("g") % 3).cast("int"))).alias("rep"))
+    small = small.select(
+        (F.col("g") / 4).cast("bigint").alias("listener_id"),
+        F.make_timestamp_ntz(F.lit(2024), (F.lit(1) + F.col("g") % 4).cast("int"), (F.lit(1) + F.col("a") % 28).cast("int"),
+                             F.lit(0), F.lit(0), F.lit(0)).alias("ts"),
+        F.concat(F.lit("artist "), F.col("a").cast("string")).alias("artist"),
+    )
+    variants = g.where(F.col("g") % 7 == 0).select(
+        "g", F.explode(F.array(F.lit("ARTIST 1"), F.lit(" artist 1 "))).alias("artist")
+    ).select(
+        (F.col("g") / 4).cast("bigint").alias("listener_id"),
+        F.make_timestamp_ntz(F.lit(2024), (F.lit(1) + F.col("g") % 4).cast("int"), F.lit(3), F.lit(0), F.lit(0), F.lit(0)).alias("ts"),
+        "artist",
+    )
+    big = spark.range(20_000).select(
+        F.lit(999).cast("bigint").alias("listener_id"), F.make_timestamp_ntz(F.lit(2024), F.lit(6), F.lit(1), F.lit(0), F.lit(0), F.lit(0)).alias("ts"),
+        F.concat(F.lit("name-"), F.col("id").cast("string")).alias("artist"),
+    )
+    got = {(r["listener_id"], r["month"]): r["artists"] for r in profiles.approx_distinct_artists(small.unionByName(variants).unionByName(big)).collect()}
+    want = {(g // 4, f"2024-{1 + g % 4:02d}"): 1 + g % 60 + (2 if g % 7 == 0 else 0) for g in range(2000)}
+    want[(999, "2024-06")] = 20_000
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) <= 0.05 * want[k] for k in want)
+    assert sum(got[k] == want[k] for k in want if want[k] < 100) >= 0.99 * sum(1 for k in want if want[k] < 100)
+
+
 def test_approximate_session_quantiles_rank_error(spark, sf001):
     sess = listening.sessions(spark, sf001).collect()
     by = {}
