@@ -136,7 +136,7 @@ def tree_train_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = tree.fit_tree(train, max_depth=10)
     model.save(spark, new_output_dir(spark, "tree_train_evaluate"))
     acc = ev.accuracy(model.predict(test)).collect()[0]
-    n_train = train.count()
+    n_train = model.by_id()[0]["rows"]
     return spark.createDataFrame(
         [(n_rejected, n_train, acc["n"], acc["accuracy"])], "n_rejected long, n_train long, n_test long, accuracy double"
     )
