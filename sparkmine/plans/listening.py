@@ -105,6 +105,9 @@ def session_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sess.session_histogram(sess.sessions(load_plays(spark, tables_dir)))
 
 
+def session_artist_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sess.session_artist_mix(load_plays(spark, tables_dir))
+
 def approx_session_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sess.approx_session_quantiles(sess.sessions(load_plays(spark, tables_dir)))
 

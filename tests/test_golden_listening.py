@@ -77,6 +77,14 @@ def test_sessions_do_not_depend_on_bucket_size(plays):
     assert a == b
 
 
+def test_session_artist_mix(plays):
+    got = sorted((r["plays"], r["distinct_artists"], r["top_artist_share"]) for r in sessions.session_artist_mix(plays).collect())
+    # The zero-length play of C forms a session with no play time and is dropped.
+    assert got == [(1, 1, 1.0), (1, 1, 1.0), (1, 1, 1.0), (2, 2, 0.5)]
+    a = sorted(tuple(r) for r in sessions.session_artist_mix(plays).collect())
+    b = sorted(tuple(r) for r in sessions.session_artist_mix(plays, bucket_seconds=3600).collect())
+    assert a == b
+
 def test_monthly_evolution(plays):
     got = {r["month"]: (round(r["hours"], 9), r["artists"]) for r in temporal.monthly_evolution(plays).collect()}
     assert got == {"2024-01": (round(1 / 6, 9), 3), "2024-02": (0.0, 0), "2024-03": (round(1 / 60, 9), 1)}
