@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm import language_id, language_model, packing, warc
+from sparkmine.llm import curve_search, decontamination, language_id, language_model, license_scan, packing, warc
 from sparkmine.session import new_output_dir
 from sparkmine.sources.tables import read_table
 
@@ -52,3 +52,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held = language_id.held_out(F.col("doc_id"), 3, 1)
     found = language_id.identify_language(docs, language_id.fit_profiles(docs.where(~held)))
     return found.select("doc_id", held.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one by id, searched among all vectors."""
+    return curve_search.search_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known licences and licence notices in all documents."""
+    return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"), license_scan.known_licenses(spark))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold most of a benchmark item, with the item and the share of it they cover."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
