@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm import curve_search, decontamination, language_id, language_model, license_scan, packing, warc
+from sparkmine.llm import curve_search, decontamination, language_id, language_model, license_scan, line_dedup, packing, warc
 from sparkmine.session import new_output_dir
 from sparkmine.sources.tables import read_table
 
@@ -67,3 +67,8 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold most of a benchmark item, with the item and the share of it they cover."""
     return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of all documents that repeat an earlier line exactly or nearly, with the place of the one that stays."""
+    return line_dedup.duplicate_lines(read_table(spark, tables_dir, "documents"))
