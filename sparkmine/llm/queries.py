@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm import curve_search, decontamination, language_id, language_model, license_scan, line_dedup, packing, warc
+from sparkmine.llm import curve_search, decontamination, jaccard_join, language_id, language_model, license_scan, line_dedup, packing, warc
 from sparkmine.session import new_output_dir
 from sparkmine.sources.tables import read_table
 
@@ -72,3 +72,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of all documents that repeat an earlier line exactly or nearly, with the place of the one that stays."""
     return line_dedup.duplicate_lines(read_table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return jaccard_join.group_similar(read_table(spark, tables_dir, "documents"), width=4, percent=85)
