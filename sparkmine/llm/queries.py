@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm import curve_search, decontamination, jaccard_join, language_id, language_model, license_scan, line_dedup, packing, warc
+from sparkmine.llm import curve_search, decontamination, jaccard_join, language_id, language_model, license_scan, line_dedup, packing, repeated_bytes, warc
 from sparkmine.session import new_output_dir
 from sparkmine.sources.tables import read_table
 
@@ -77,3 +77,8 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return jaccard_join.group_similar(read_table(spark, tables_dir, "documents"), width=4, percent=85)
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the 100-byte strings that occur earlier in the table."""
+    return repeated_bytes.remove_repeats(read_table(spark, tables_dir, "documents")).drop("kept")
