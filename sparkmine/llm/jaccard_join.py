@@ -17,7 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.llm.arrow_text import mix, shingle_hashes, split_words, text_slices, word_hashes
@@ -25,6 +25,9 @@ from sparkmine.llm.components import connected_components
 from sparkmine.session import new_output_dir
 
 _BAND_GROWTH = 1.5
+# Each set also has a sketch: for each of 512 hash values, whether an even or odd number of its n-grams has it.
+# Two sketches differ in no more places than the sets have elements apart, which rules out most pairs early.
+_SKETCH = [f"sketch{i}" for i in range(8)]
 
 
 def document_sets(text: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,24 +142,40 @@ def _sign(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _load_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(node, grams) for one document of every wanted (doc_id, node)."""
+    """(node, size, sketch columns, grams) for the documents of every wanted (doc_id, node)."""
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             grams, bounds = document_sets(batch.column("text"), width)
+            sets = len(bounds) - 1
+            cell = np.repeat(np.arange(sets), np.diff(bounds)) * 512 + (mix(grams) % np.uint64(512)).astype(np.int64)
+            odd = np.packbits((np.bincount(cell, minlength=sets * 512) & 1).astype(np.uint8)).view(np.int64).reshape(sets, 8)
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(grams.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(set_keys(grams, bounds)), lists], ["node", "grams"])
+            columns = [pa.array(set_keys(grams, bounds)), pa.array(np.diff(bounds)), *[pa.array(odd[:, i].copy()) for i in range(8)], lists]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "size", *_SKETCH, "grams"])
 
-    return docs.join(wanted.select("doc_id"), "doc_id", "left_semi").mapInArrow(load, "node bigint, grams array<bigint>").dropDuplicates(["node"])
+    chosen = docs.join(wanted.select("doc_id"), "doc_id", "left_semi")
+    return chosen.mapInArrow(load, f"node bigint, size bigint, {', '.join(f'{c} bigint' for c in _SKETCH)}, grams array<bigint>")
+
+
+def _named(columns: list[str], end: str) -> list[Column]:
+    return [F.col(c).alias(f"{c}_{end}") for c in columns]
+
+
+def _may_match(percent: int) -> Column:
+    """False only for pairs whose sizes or sketches show that they aren't similar enough."""
+    apart = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in _SKETCH), F.lit(0))
+    sizes = (F.col("size_a") * 100 >= F.col("size_b") * percent) & (F.col("size_b") * 100 >= F.col("size_a") * percent)
+    return sizes & (apart * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    left = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("grams_a")), "a")
-    both = left.join(sets.select(F.col("node").alias("b"), F.col("grams").alias("grams_b")), "b")
+    """The pairs (node_a, node_b) whose sets are similar enough."""
+    left = pairs.join(sets.select(*_named(["node", "grams"], "a")), "node_a")
+    both = left.join(sets.select(*_named(["node", "grams"], "b")), "node_b")
     common = F.size(F.array_intersect("grams_a", "grams_b")).cast("bigint")
     total = F.size("grams_a") + F.size("grams_b") - common
-    return both.where(common * 100 >= total * percent).select("a", "b")
+    return both.where(common * 100 >= total * percent).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
 def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -178,20 +197,20 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     _load_sets(docs, sets_of, width).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
+    traits = ["node", "size", *_SKETCH]
     stars = shared.select(F.col("node").alias("a"), F.explode(F.array("least", "most")).alias("b")).where("a != b")
-    stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    _similar(stars, sets, percent).write.parquet(f"{folder}/links")
+    stars = stars.select(F.least("a", "b").alias("node_a"), F.greatest("a", "b").alias("node_b")).distinct()
+    stars = stars.join(sets.select(*_named(traits, "a")), "node_a").join(sets.select(*_named(traits, "b")), "node_b")
+    _similar(stars.where(_may_match(percent)).select("node_a", "node_b"), sets, percent).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     groups = connected_components(links).withColumnRenamed("id", "node")
 
-    known = shared.join(groups, "node", "left").join(sets.select("node", F.size("grams").alias("size")), "node")
-    known = known.select("signature", "node", "size", F.coalesce("component", "node").alias("component"))
+    known = shared.select("signature", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = known.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    known = known.join(apart.select("signature"), "signature", "left_semi")
-    one, two = (known.select("signature", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "component")]) for x in "ab")
-    can_match = (F.col("size_a") * 100 >= F.col("size_b") * percent) & (F.col("size_b") * 100 >= F.col("size_a") * percent)
-    rest = one.join(two, "signature").where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & can_match)
-    rest = rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
+    known = known.join(apart.select("signature"), "signature", "left_semi").join(sets.select(*traits), "node")
+    one, two = (known.select("signature", *_named([*traits, "component"], end)) for end in "ab")
+    unlinked = (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
+    rest = one.join(two, "signature").where(unlinked & _may_match(percent)).select("node_a", "node_b").distinct()
     groups = connected_components(links.union(_similar(rest, sets, percent))).withColumnRenamed("id", "node")
 
     named = nodes.join(groups, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
