@@ -28,13 +28,16 @@ def _append_batch(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = clean_plays(batch).select(*KEY).dropDuplicates(KEY).withColumn("day", F.to_date("ts")).cache()
+        loaded = new
         days = [r[0] for r in new.select("day").distinct().collect()]
         if exists(spark, table_dir) and days:
             stored = spark.read.parquet(table_dir).where((F.col("batch") != batch_id) & F.col("day").isin(days))
             cond = [new[c].eqNullSafe(stored[c]) for c in KEY]
             new = new.join(stored, cond, "left_anti")
-        # Rebalancing by day writes about one file per day, and adaptive execution still splits an oversized day.
-        new.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(batch_dir(table_dir, batch_id))
+        if days:  # a folder without any row could not be read back
+            # Rebalancing by day writes about one file per day, and adaptive execution still splits an oversized day.
+            new.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(batch_dir(table_dir, batch_id))
+        loaded.unpersist()
 
     return write
 

@@ -54,6 +54,8 @@ def _update(table_dir: str, gap_seconds: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = clean_plays(batch).select(*PLAY_COLUMNS).withColumn("day", F.to_date("ts"))
+        if new.isEmpty():  # a folder without any row could not be read back
+            return
         # Rebalancing by day writes about one file per day, and adaptive execution still splits an oversized day.
         new.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(batch_dir(f"{table_dir}/plays", batch_id))
         new = spark.read.parquet(batch_dir(f"{table_dir}/plays", batch_id))
