@@ -142,7 +142,7 @@ def _sign(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _load_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(node, size, sketch columns, grams) for the documents of every wanted (doc_id, node)."""
+    """(node, size, sketch columns, grams) for every wanted doc_id."""
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -154,7 +154,7 @@ def _load_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             columns = [pa.array(set_keys(grams, bounds)), pa.array(np.diff(bounds)), *[pa.array(odd[:, i].copy()) for i in range(8)], lists]
             yield pa.RecordBatch.from_arrays(columns, ["node", "size", *_SKETCH, "grams"])
 
-    chosen = docs.join(wanted.select("doc_id"), "doc_id", "left_semi")
+    chosen = docs.join(wanted, "doc_id", "left_semi")
     return chosen.mapInArrow(load, f"node bigint, size bigint, {', '.join(f'{c} bigint' for c in _SKETCH)}, grams array<bigint>")
 
 
@@ -193,8 +193,9 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
 
     _share(_sign(docs, width, percent)).write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
-    sets_of = nodes.join(shared.select("node").distinct(), "node", "left_semi")
-    _load_sets(docs, sets_of, width).write.parquet(f"{folder}/sets")
+    # Written first, so that Spark knows its size and moves the texts only if it is large.
+    nodes.join(shared.select("node").distinct(), "node", "left_semi").select("doc_id").write.parquet(f"{folder}/wanted")
+    _load_sets(docs, spark.read.parquet(f"{folder}/wanted"), width).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     traits = ["node", "size", *_SKETCH]
