@@ -104,12 +104,21 @@ def catalog_coverage(plays: DataFrame, catalog: DataFrame, by: Sequence[str] = B
 
 
 def name_key(col: str):
-    """Matching key that ignores surrounding spaces and letter case."""
-    return F.lower(F.trim(F.col(col)))
+    """Matching key that ignores surrounding spaces and letter case.
+
+    Each character is folded by itself, so that all forms of sigma and s agree. Letters
+    whose other case is several characters keep their own, and so does the dotless i.
+    """
+
+    def fold(char):
+        upper = F.when((F.length(F.upper(char)) == 1) & (char != "\u0131"), F.upper(char)).otherwise(char)
+        return F.when(F.length(F.lower(upper)) == 1, F.lower(upper)).otherwise(upper)
+
+    return F.array_join(F.transform(F.regexp_extract_all(F.trim(F.col(col)), F.lit("(?s)."), F.lit(0)), fold), "")
 
 
 def artist_name_mismatches(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Played names absent from the catalog that match a catalog name after trimming and lower-casing."""
+    """Played names absent from the catalog that match a catalog name but for case and surrounding spaces."""
     played = plays.groupBy("artist").agg(F.count(F.lit(1)).alias("plays"))
     names = catalog.select("artist").where(F.col("artist").isNotNull()).distinct()
     missing = played.join(names, on="artist", how="left_anti")

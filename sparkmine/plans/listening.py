@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmine.operators import discovery, genres, profiles, recommend, sequences, temporal
 from sparkmine.operators import sessions as sess
+from sparkmine.session import new_output_dir
 from sparkmine.sources.history import clean_plays
 from sparkmine.sources.tables import read_table
 
@@ -179,8 +180,10 @@ def score_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ranked mainstream and hidden-gem recommendations for every listener."""
-    return recommend.recommend(recommend.score_candidates(load_enriched(spark, tables_dir)))
+    """Write ranked mainstream and hidden-gem recommendations for every listener to the shared folder; return that table."""
+    folder = new_output_dir(spark, "recommendations")
+    recommend.recommend(recommend.score_candidates(load_enriched(spark, tables_dir))).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def listener_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,31 +218,6 @@ def approx_distinct_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.approx_distinct_artists(load_plays(spark, tables_dir))
 
 
-# Report tables written by ``listening_report``, each a job of this module.
-REPORT_TABLES = [
-    "history_summary",
-    "top_artists",
-    "hourly_distribution",
-    "weekday_distribution",
-    "quarterly_distribution",
-    "monthly_evolution",
-    "monthly_favorites",
-    "sessions",
-    "session_summary",
-    "session_histogram",
-    "listening_streaks",
-    "repeat_histogram",
-    "artist_paths",
-    "genre_expertise",
-    "genre_pairs",
-    "genre_flow",
-    "genre_flow_matrix",
-    "discovery_rate",
-    "genre_exploration",
-    "recommendations",
-]
-
-
 def write_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Run the whole listening analysis for every listener and write each report table.
 
@@ -281,6 +259,7 @@ def write_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFram
         "genre_flow_matrix": genres.genre_flow_matrix(flow),
         "discovery_rate": discovery.discovery_rate(plays),
         "genre_exploration": exploration,
+        "discovery_sources": profiles.discovery_sources(plays),
         "recommendations": recommend.recommend(recommend.score_candidates(enriched)),
     }
     for name, df in tables.items():
@@ -292,8 +271,6 @@ def write_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFram
 
 def listening_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole listening report, written under the shared folder."""
-    from sparkmine.session import new_output_dir
-
     return write_report(spark, tables_dir, new_output_dir(spark, "listening_report"))
 
 

@@ -7,11 +7,12 @@ plays and repeated records are kept, exactly as exported.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmine.functions.columns import parse_export_ts
+from sparkmine.session import new_output_dir
 
 TRACK = "master_metadata_track_name"
 ARTIST = "master_metadata_album_artist_name"
@@ -75,28 +76,30 @@ CLEAN_PLAYS_CTE = """plays AS (
 )"""
 
 
-def read_exports(spark, path: str, fmt: str = "json") -> tuple[DataFrame, DataFrame]:
+def read_exports(spark: SparkSession, path: str, fmt: str = "json") -> tuple[DataFrame, DataFrame]:
     """Read export records with the declared schema; return (records, unreadable files).
 
-    JSON exports are one array per file. A file holding any record that does not
-    parse is skipped whole and listed among the unreadable files, so that a partly
-    corrupt export never leaves half of its plays behind. Parquet landings are read
-    with corrupt files skipped; a listed file that yields no row is reported.
+    A file is taken whole or not at all: one with a record that does not parse, one that
+    breaks off, one that yields fewer rows than its Parquet footers state and one without
+    any record are listed by path as unreadable, and none of their rows are returned. Files
+    of zero bytes hold nothing to lose and are passed over. The
+    records are written once to the shared folder and judged there, so the rows that were
+    checked are the rows returned.
     """
+    reader = spark.read.option("ignoreCorruptFiles", "true")
+    file = F.col("_metadata.file_path").alias("file")
     if fmt == "json":
         schema = T.StructType([*EXPORT_SCHEMA.fields, T.StructField("_corrupt_record", T.StringType())])
-        raw = (
-            spark.read.schema(schema)
-            .option("multiLine", True)
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", "_corrupt_record")
-            .json(path)
-            .withColumn("_file", F.input_file_name())
-        )
-        bad = raw.where(F.col("_corrupt_record").isNotNull()).select("_file").distinct()
-        good = raw.join(bad, on="_file", how="left_anti").drop("_corrupt_record")
-        return good.drop("_file"), bad.withColumnRenamed("_file", "file")
-    raw = spark.read.schema(EXPORT_SCHEMA).option("ignoreCorruptFiles", "true").parquet(path)
-    listed = spark.createDataFrame([(f,) for f in raw.inputFiles()], "file string")
-    seen = raw.select(F.input_file_name().alias("file")).distinct()
-    return raw, listed.join(seen, on="file", how="left_anti")
+        found = reader.schema(schema).option("multiLine", True).json(path)
+    else:
+        found = reader.schema(EXPORT_SCHEMA).parquet(path).withColumn("_corrupt_record", F.lit(None).cast("string"))
+    folder = new_output_dir(spark, "exports")
+    found.select("*", file).write.parquet(folder)
+    staged = spark.read.parquet(folder)
+    whole = staged.groupBy("file").agg(F.count(F.lit(1)).alias("rows"), F.count("_corrupt_record").alias("corrupt")).where("corrupt = 0")
+    if fmt != "json":
+        # Counting without columns reads footers only, so damaged data still counts here.
+        stated = reader.schema(EXPORT_SCHEMA).parquet(path).groupBy(file).agg(F.count(F.lit(1)).alias("rows"))
+        whole = whole.join(stated, ["file", "rows"], "left_semi")
+    listed = spark.read.format("binaryFile").load(path).select(file)
+    return staged.join(whole, "file", "left_semi").select(*EXPORT_SCHEMA.names), listed.join(whole, "file", "left_anti")
