@@ -153,6 +153,13 @@ def top_genre_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genres.top_genre_flows(genre_flow(spark, tables_dir))
 
 
+def genre_flow_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genre transitions of every listener by the local hour of the later play."""
+    plays = temporal.with_local_hour(load_plays(spark, tables_dir), read_table(spark, tables_dir, "listener_clocks"))
+    flow = genres.genre_flow(plays, load_catalog(spark, tables_dir), at=["hour"])
+    return flow.select("listener_id", "hour", "from_genre", "to_genre", "n")
+
+
 def genre_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genres.genre_flow_matrix(genre_flow(spark, tables_dir))
 

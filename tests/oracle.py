@@ -14,6 +14,7 @@ TABLES = [
     "play_history",
     "artist_catalog",
     "artist_updates",
+    "listener_clocks",
     "labeled_rows",
     "pixel_rows",
     "image_files",
