@@ -15,6 +15,7 @@ from sparkmine.session import new_output_dir
 from sparkmine.sources.tables import read_table
 
 SEED = 42
+SPLIT_RANGES = 16  # value ranges per feature, so that no task sorts all values of one
 
 
 def load_labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def information_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = load_valid(spark, tables_dir).withColumn("_node", F.lit(0).cast("bigint"))
     labels = sorted(r[0] for r in valid.select("label").distinct().collect())
-    return tree.best_splits(valid, labels).select("feature", "threshold", "gain")
+    return tree.best_splits(valid, labels, buckets=SPLIT_RANGES).select("feature", "threshold", "gain")
 
 
 def majority_label(spark: SparkSession, tables_dir: str) -> DataFrame:
