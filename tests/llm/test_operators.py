@@ -70,6 +70,39 @@ def test_first_of_repeated_lines_stays(spark):
     assert rest == {0: None, 1: "", 2: texts[2], 3: "\nother words stand here"}
 
 
+def test_lines_with_changed_words_are_near_copies(spark):
+    """Groups equal those of comparing every line with every other, for changed, added, dropped and repeated words."""
+    rng = np.random.default_rng(3)
+    lines = [["0"] * 6 + list(rest) for rest in ("1234", "5678", "5679")]
+    for size in [4, 5, 6, 9, 10, 12, 15, 20, 31] * 4:
+        line = [f"w{i}" for i in rng.integers(0, 60, size)]
+        lines.append(line)
+        for _ in range(3):
+            line = list(line)
+            for _ in range(rng.integers(1, size // 5 + 2)):
+                at, kind = rng.integers(0, len(line)), rng.integers(0, 3)
+                line[at : at + (kind != 0)] = [] if kind == 1 else [f"changed{rng.integers(0, 1000)}"]
+            lines.append(line)
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if 5 * edits(a, b) <= max(len(a), len(b)):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id bigint, text string")
+    found = {r.doc_id: r.kept_doc_id for r in line_dedup.duplicate_lines(docs).collect()}
+    assert found[2] == 1 and len(found) > 60
+    assert found == {i: g for i, g in enumerate(group) if i != g}
+
+
 def test_languages_and_texts_without_any(spark):
     rows = [(1, "the house and the garden", "en"), (2, "das Haus und der Garten", "de"), (3, "the garden", None), (4, "12 !", "en"), (5, None, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
