@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm.license_texts import LICENSE_NOTICES, LICENSE_TEXTS
+from sparkmine.llm.license_texts import LICENSE_NOTICES, LICENSE_TEXTS, usual_forms
 
 # Spellings that mean the same in a licence, after letters c and z have become s and all but letters and digits is gone.
 EQUIVALENTS = {
@@ -42,7 +42,8 @@ def text_digest(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in licence texts and notices as (license_id, license_text)."""
-    return spark.createDataFrame([*LICENSE_TEXTS.items(), *LICENSE_NOTICES], "license_id string, license_text string")
+    texts = [(license_id, form) for license_id, text in LICENSE_TEXTS.items() for form in usual_forms(license_id, text)]
+    return spark.createDataFrame([*texts, *LICENSE_NOTICES], "license_id string, license_text string")
 
 
 def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:

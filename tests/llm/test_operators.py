@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sparkmine.llm import curve_search, decontamination, language_id, language_model, license_scan, line_dedup, packing, warc
+from sparkmine.llm.license_texts import LICENSE_TEXTS
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -60,6 +61,19 @@ def test_licence_in_another_spelling(spark):
     assert {(r.doc_id, r.license_id, r.line) for r in found} == {(0, "MIT", None), (1, "MIT", 1)}
 
 
+def test_every_common_licence_is_recognised(spark):
+    ids = ["0BSD", "Apache-2.0", "Artistic-1.0-Perl", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0",
+           "ISC", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-1.1", "MPL-2.0", "Unlicense", "Zlib"]
+    filled = lambda text: text.replace("[yyyy] [name of copyright owner]", "2021 Nobody")
+    texts = ["Copyright (c) 2021 Nobody\n\n" + filled(LICENSE_TEXTS[i]).upper().replace("\n", "\r\n") for i in ids]
+    texts[ids.index("MIT")] = "The MIT License (MIT)\n\nCopyright (c) 2021 Nobody\n\n" + LICENSE_TEXTS["MIT"]
+    notices = ["This program is licensed under the GNU Affero General Public License v3.0", "SPDX-License-Identifier: MPL-2.0", "Released under the BSD 3-clause licence"]
+    docs = spark.createDataFrame(list(enumerate([*texts, "\n".join(notices)])), "doc_id bigint, text string")
+    found = {(r.doc_id, r.license_id, r.line) for r in license_scan.scan_licenses(docs, license_scan.known_licenses(spark)).collect()}
+    assert {f for f in found if f[2] is None} == {(n, i, None) for n, i in enumerate(ids)}
+    assert {f for f in found if f[0] == len(ids)} == {(len(ids), i, n) for n, i in enumerate(["AGPL-3.0", "MPL-2.0", "BSD-3-Clause"])}
+
+
 def test_first_of_repeated_lines_stays(spark):
     line = " ".join(f"word{i}" for i in range(60))
     texts = [None, "", f"{line}\nown line here", f"{line.upper()}.\n\nother words stand here", line]
