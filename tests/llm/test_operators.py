@@ -84,6 +84,12 @@ def test_first_of_repeated_lines_stays(spark):
     assert rest == {0: None, 1: "", 2: texts[2], 3: "\nother words stand here"}
 
 
+def test_near_copies_that_mostly_repeat_one_word(spark):
+    texts = ["0 0 0 0 0 0 1 2 3 4", "0 0 0 0 0 0 5 6 7 8", "0 0 0 0 0 0 5 6 7 9"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert [tuple(r) for r in line_dedup.duplicate_lines(docs).collect()] == [(2, 0, 1, 0)]
+
+
 def test_lines_with_changed_words_are_near_copies(spark):
     """Groups equal those of comparing every line with every other, for changed, added, dropped and repeated words."""
     rng = np.random.default_rng(3)
