@@ -7,14 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm import curve_search, decontamination, jaccard_join, language_id, language_model, license_scan, line_dedup, packing, repeated_bytes, warc
+from sparkmine.llm import curve_search, decontamination, jaccard_join, language_id, language_model, license_scan, line_dedup, packing, repeated_bytes, token_alignment, warc
 from sparkmine.session import new_output_dir
 from sparkmine.sources.tables import read_table
 
 
-def tokenizer_path() -> str:
-    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names, by default the byte-level BPE."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,3 +82,12 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without the 100-byte strings that occur earlier in the table."""
     return repeated_bytes.remove_repeats(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in all documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    aligned = token_alignment.align_texts(docs, tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    measures = token_alignment.measure_documents(docs, aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return measures.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
