@@ -43,32 +43,41 @@ class _Aligner:
         self.marked = pa.array([f"{i}{mark}" for size, marks in ((size_a, ",|"), (size_b, ",;")) for mark in marks for i in range(size)])
         self.size_a, self.size_b = size_a, size_b
 
-    def align(self, text: str) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
+    def align_all(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, str, np.ndarray, np.ndarray]]:
+        """``align`` every text; one tokenizer runs after the other, as each fills the processor's caches."""
+        a = [self.encoding.encode_to_numpy(f" {text}", disallowed_special=()) for text in texts]
+        return map(self.align, texts, a, self.pieces.encode(texts, num_threads=1))
+
+    def align(self, text: str, a: np.ndarray, b: list[int]) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
         """Numbers of a and b tokens, groups and links, the groups as text, and the different links with their times."""
         nothing = (0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64))
         if not text:
             return nothing
         expected = f" {text}".encode()
-        a = self.encoding.encode_to_numpy(f" {text}", disallowed_special=()).astype(np.int64)
-        b = np.array(self.pieces.encode(text), np.int64)
+        a, b = a.astype(np.int64), np.array(b, np.int64)
         data_a, ends_a = _joined(self.bytes_a, a)
         data_b, ends_b = _joined(self.bytes_b, b)
         if data_a != expected or data_b != expected:
             return nothing
         # Each stretch between neighbouring ends, of either kind, is what one a and one b token share.
-        ends = np.union1d(ends_a, ends_b)
-        at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-        pairs, times = np.unique((a[at_a] << 32) | b[at_b], return_counts=True)
-        cuts = ends[(ends_a[at_a] == ends) & (ends_b[at_b] == ends)]
-        return len(a), len(b), len(cuts), len(ends), self._groups(a, b, ends_a, ends_b, cuts), pairs, times
-
-    def _groups(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, cuts: np.ndarray) -> str:
-        """``a1,a2|b1;a3|b2,b3``: the ids between neighbouring ``cuts``."""
-        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
-        marked_a = a + self.size_a * (cuts[group_a] == ends_a)
-        marked_b = b + self.size_b * (cuts[group_b] == ends_b) + 2 * self.size_a
-        order = np.argsort(np.r_[2 * group_a, 2 * group_b + 1], kind="stable")
-        return _joined(self.marked, np.r_[marked_a, marked_b][order])[0][:-1].decode()
+        kinds = np.zeros(len(expected) + 1, np.int8)
+        kinds[ends_a] = 1
+        kinds[ends_b] += 2
+        kinds = kinds[kinds > 0]
+        ends_a, ends_b, cut = (kinds & 1) > 0, kinds > 1, kinds == 3
+        pairs = (a[np.cumsum(ends_a) - ends_a] << 32) | b[np.cumsum(ends_b) - ends_b]
+        pairs, times = np.unique(pairs, return_counts=True)
+        return len(a), len(b), int(cut.sum()), len(kinds), self._groups(a, b, ends_a, ends_b, cut), pairs, times
+
+    def _groups(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, cut: np.ndarray) -> str:
+        """``a1,a2|b1;a3|b2,b3``: the ids of each group; the masks tell what ends with each stretch."""
+        group = np.cumsum(cut) - cut
+        until_a, until_b = np.cumsum(ends_a)[cut], np.cumsum(ends_b)[cut]
+        ids = np.empty(len(a) + len(b), np.int64)
+        # An a token comes after the b tokens of earlier groups, a b token also after the a tokens of its own.
+        ids[np.arange(len(a)) + np.r_[0, until_b][group[ends_a]]] = a + self.size_a * cut[ends_a]
+        ids[np.arange(len(b)) + until_a[group[ends_b]]] = b + self.size_b * cut[ends_b] + 2 * self.size_a
+        return _joined(self.marked, ids)[0][:-1].decode()
 
 
 def _joined(values: pa.Array, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
@@ -83,7 +92,7 @@ def _align_batches(batches: Iterator[pa.RecordBatch], bytes_path: str, pieces_pa
     key = (bytes_path, pieces_path)
     aligner = _aligners[key] = _aligners.get(key) or _Aligner(*key)
     for batch in text_slices(batches, max_bytes=2 << 20):
-        *numbers, groups, pairs, times = zip(*map(aligner.align, batch.column("text").to_pylist()), strict=True)
+        *numbers, groups, pairs, times = zip(*aligner.align_all(batch.column("text").to_pylist()), strict=True)
         offsets = np.r_[0, np.cumsum([len(p) for p in pairs])].astype(np.int32)
         links = pa.StructArray.from_arrays([pa.array(np.concatenate(pairs)), pa.array(np.concatenate(times).astype(np.int32))], ["pair", "times"])
         columns = [*[pa.array(n, pa.int64()) for n in numbers], pa.array(groups, pa.string()), pa.ListArray.from_arrays(offsets, links)]
