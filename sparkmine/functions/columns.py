@@ -18,10 +18,13 @@ def parse_export_ts(col: Column | str) -> Column:
     return F.to_timestamp_ntz(F.col(col) if isinstance(col, str) else col, F.lit(EXPORT_TS_FORMAT))
 
 
-def numeric_text(col: Column | str) -> Column:
-    """Number read from text after trimming spaces; null, empty, non-numeric or NaN text gives 0."""
-    value = F.expr(f"try_cast(trim({col}) AS DOUBLE)") if isinstance(col, str) else col
-    return F.when(value.isNull() | F.isnan(value), F.lit(0.0)).otherwise(value)
+def numeric_text(name: str) -> Column:
+    """Number read from the text column ``name`` after trimming spaces; null, empty or other text gives 0.
+
+    The form is tested first, because a cast also takes type letters, as in ``57d``.
+    """
+    text = F.trim(F.col(name))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double")).otherwise(F.lit(0.0))
 
 
 def string_set(col: Column | str) -> Column:

@@ -5,14 +5,18 @@ Every job serves all listeners at once: operators group by ``listener_id``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmine.operators import discovery, genres, profiles, recommend, sequences, temporal
+from sparkmine.operators import discovery, genres, profiles, recommend, related, sequences, temporal
 from sparkmine.operators import sessions as sess
 from sparkmine.session import new_output_dir
 from sparkmine.sources.history import clean_plays
 from sparkmine.sources.tables import read_table
 
+BACKTEST_CUT = dt.datetime(2024, 7, 1)
+
 
 def load_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean plays of the ``play_history`` table."""
@@ -193,6 +197,18 @@ def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def new_artist_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the unplayed artists that each listener's favourites lead to, to the shared folder; return that table."""
+    folder = new_output_dir(spark, "new_artists")
+    related.new_artists(load_plays(spark, tables_dir), load_catalog(spark, tables_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def recommendation_backtest(spark: SparkSession, tables_dir: str, cut: dt.datetime = BACKTEST_CUT) -> DataFrame:
+    """How well recommendations from the plays before ``cut`` foretell later ones."""
+    return recommend.backtest(load_plays(spark, tables_dir), load_catalog(spark, tables_dir), cut)
+
+
 def listener_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per listener: plays, artists, hours, sessions, longest streak and top artist."""
     from pyspark.sql import functions as F
