@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators.catalog_merge import merge_refreshes
-from sparkmine.operators.quarantine import quarantine
+from sparkmine.operators.quarantine import quarantine, quarantine_counts
 from sparkmine.session import new_output_dir
 from sparkmine.sources.catalog import CATALOG_SCHEMA, typed_catalog
 from sparkmine.sources.history import EXPORT_SCHEMA, clean_plays, read_exports
@@ -42,11 +42,13 @@ def history_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def play_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected play records with their reason, written to the shared folder."""
+    """Rejected play records with their reason; they and their number per listener are written to the shared folder."""
     raw = spark.read.schema(EXPORT_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/play_history.parquet")
     out = new_output_dir(spark, "play_quarantine")
-    quarantine(raw).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    quarantine(raw).write.parquet(f"{out}/rejects")
+    rejects = spark.read.parquet(f"{out}/rejects")
+    quarantine_counts(rejects).write.parquet(f"{out}/counts")
+    return rejects
 
 
 def catalog_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def start_daily_listening(
 
 def read_daily_listening(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current daily totals: plays and minutes per listener and day."""
-    parts = spark.read.parquet(table_dir)
+    parts = spark.read.schema("listener_id bigint, day date, plays bigint, ms bigint").parquet(table_dir)
     return parts.groupBy("listener_id", "day").agg(
         F.sum("plays").alias("plays"), (F.sum("ms") / F.lit(MS_PER_MINUTE)).alias("minutes")
     )

@@ -17,11 +17,13 @@ from sparkmine.sources.history import clean_plays
 from sparkmine.streaming.common import batch_dir, exists, read_exports_stream
 
 KEY = ["listener_id", "ts", "artist", "track", "ms_played", "track_uri"]
+# Declared, because a stop during the first write leaves a folder without a file to infer it from.
+PLAY_TABLE_SCHEMA = "listener_id bigint, ts timestamp_ntz, artist string, track string, ms_played bigint, track_uri string, day date, batch bigint"
 
 
 def read_play_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The loaded play table (one row per distinct record)."""
-    return spark.read.parquet(table_dir).select(*KEY)
+    return spark.read.schema(PLAY_TABLE_SCHEMA).parquet(table_dir).select(*KEY)
 
 
 def _append_batch(table_dir: str):
@@ -31,7 +33,7 @@ def _append_batch(table_dir: str):
         loaded = new
         days = [r[0] for r in new.select("day").distinct().collect()]
         if exists(spark, table_dir) and days:
-            stored = spark.read.parquet(table_dir).where((F.col("batch") != batch_id) & F.col("day").isin(days))
+            stored = spark.read.schema(PLAY_TABLE_SCHEMA).parquet(table_dir).where((F.col("batch") != batch_id) & F.col("day").isin(days))
             cond = [new[c].eqNullSafe(stored[c]) for c in KEY]
             new = new.join(stored, cond, "left_anti")
         if days:  # a folder without any row could not be read back
