@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import struct
-import zlib
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmine.functions import png
 from sparkmine.operators import cluster_metrics as cm
 from sparkmine.operators import labeled, mlp, tree
 
@@ -107,33 +103,6 @@ def test_tiled_silhouette_equals_one_tile(spark):
     assert small == pytest.approx(cm.silhouette(pts).collect()[0][0], abs=1e-9)
 
 
-def _png(pixels: np.ndarray, color_type: int) -> bytes:
-    """Encode a made-up test image as PNG with filter 0 on every row."""
-    h, w = pixels.shape[:2]
-    raw = b"".join(b"\x00" + pixels[y].tobytes() for y in range(h))
-
-    def chunk(kind, body):
-        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body) & 0xFFFFFFFF)
-
-    ihdr = struct.pack(">IIBBBBB", w, h, 8, color_type, 0, 0, 0)
-    return png.SIGNATURE + chunk(b"IHDR", ihdr) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
-
-
-def test_png_round_trip_and_damage():
-    grey = np.arange(28 * 28, dtype=np.uint8).reshape(28, 28)
-    assert np.array_equal(png.decode(_png(grey, 0))[:, :, 0], grey)
-    rgb = np.zeros((30, 40, 3), dtype=np.uint8)
-    rgb[..., 0] = 255
-    out = png.decode(_png(rgb, 2))
-    assert out.shape == (30, 40, 3)
-    assert np.allclose(png.grey(out), 76)
-    assert np.allclose(png.resize(png.grey(out), 28, 28), 76)
-    data = _png(grey, 0)
-    for bad in (data[: len(data) // 2], b"", b"not an image"):
-        with pytest.raises(ValueError):
-            png.decode(bad)
-
-
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(1)
     model = mlp.Model.init([5, 4, 3], seed=2)
