@@ -13,16 +13,19 @@ can be cut at any depth.
 
 from __future__ import annotations
 
-import math
+import json
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmine.session import shared_dir
+from sparkmine.session import new_output_dir, shared_dir
 
 CRITERIA = ("gini", "entropy")
 
@@ -69,51 +72,49 @@ def class_counts(labels: list, label: str = "label") -> list[Column]:
     return [F.count_if(F.col(label) == F.lit(c)).alias(f"_c{i}") for i, c in enumerate(labels)]
 
 
-def split_gains(
-    rows: DataFrame, labels: list, criterion: str = "gini", features: str = "features", label: str = "label", buckets: int = 1
-) -> DataFrame:
+def _running_counts(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa.RecordBatch]:
+    """Class counts added up along the sorted values of each (node, feature) within the partition."""
+    part, last, held = TaskContext.get().partitionId(), None, np.zeros((1, classes), np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        node, feature = batch.column("_node").to_numpy(), batch.column("feature").to_numpy()
+        counts = np.stack([batch.column(f"_c{i}").to_numpy() for i in range(classes)], 1)
+        sums = np.cumsum(counts, 0)
+        fresh = np.r_[(node[0], feature[0]) != last, (np.diff(node) != 0) | (np.diff(feature) != 0)]
+        # What to take off: all that came before the group, or the opposite of what it had in earlier batches.
+        sums -= np.r_[-held, (sums - counts)[fresh]][np.cumsum(fresh)]
+        last, held = (node[-1], feature[-1]), sums[-1:]
+        columns = [pa.array(np.full(len(node), part, np.int32)), *[pa.array(c) for c in sums.T]]
+        yield pa.RecordBatch.from_arrays([*batch.select(["_node", "feature", "threshold"]).columns, *columns], ["_node", "feature", "threshold", "_part", *[f"_l{i}" for i in range(classes)]])
+
+
+def split_gains(rows: DataFrame, labels: list, criterion: str = "gini", features: str = "features", label: str = "label") -> DataFrame:
     """Gain of every candidate (node, feature, threshold) with both sides non-empty.
 
-    Left-side class counts are prefix sums over a feature's sorted distinct values.
-    So that one feature's values never sit in one task, the values of every (node,
-    feature) are cut into ``buckets`` ranges at approximate quantiles; prefix sums
-    run within each range and per-range totals, summed over the earlier ranges, are
-    added back. The result is exact whatever the cut points. With ``buckets=1`` one
-    window per (node, feature) does it, which suits small inputs.
+    Left-side class counts are prefix sums over a feature's sorted distinct values. All
+    values of all nodes and features are sorted into partitions of about equal size, however
+    many one feature has; counts add up within each partition, and what the earlier
+    partitions of the same feature hold is added from their totals.
     """
-    k = len(labels)
-    ex = rows.select("_node", F.posexplode(features).alias("feature", "threshold"), label)
-    per_value = ex.groupBy("_node", "feature", "threshold").agg(*class_counts(labels, label))
-    if buckets <= 1:
-        # Both frames share one partitioning and ordering, so Spark computes them in a single window pass.
-        ordered = Window.partitionBy("_node", "feature").orderBy("threshold")
-        upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
-        whole_nf = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        cum = per_value.select(
-            "_node", "feature", "threshold",
-            *[F.sum(f"_c{i}").over(upto).alias(f"_l{i}") for i in range(k)],
-            *[F.sum(f"_c{i}").over(whole_nf).alias(f"_t{i}") for i in range(k)],
-            *[F.lit(0).alias(f"_o{i}") for i in range(k)],
-        )
-        return _gains(cum, k, criterion)
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = per_value.groupBy("_node", "feature").agg(F.percentile_approx("threshold", cuts, 10_000).alias("_bounds"))
-    pv = per_value.join(bounds, on=["_node", "feature"], how="inner").withColumn(
-        "_b", F.size(F.filter("_bounds", lambda b: b < F.col("threshold")))
-    ).drop("_bounds")
-    local = Window.partitionBy("_node", "feature", "_b").orderBy("threshold").rowsBetween(Window.unboundedPreceding, 0)
-    cum = pv.select("_node", "feature", "_b", "threshold", *[F.sum(f"_c{i}").over(local).alias(f"_l{i}") for i in range(k)])
-    totals = pv.groupBy("_node", "feature", "_b").agg(*[F.sum(f"_c{i}").alias(f"_bt{i}") for i in range(k)])
-    across = Window.partitionBy("_node", "feature").orderBy("_b")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    folder = new_output_dir(rows.sparkSession, "split_search")
+    k, order = len(labels), ["_node", "feature", "threshold"]
+    values = rows.select("_node", F.posexplode(features).alias("feature", "threshold"), label).groupBy(*order).agg(*class_counts(labels, label))
+    left = ", ".join(f"_l{i} bigint" for i in range(k))
+    ordered = values.repartitionByRange(*order).sortWithinPartitions(*order)
+    schema = f"_node bigint, feature int, threshold double, _part int, {left}"
+    # Stored, so that the partitions counted are the partitions totalled.
+    ordered.mapInArrow(lambda batches: _running_counts(batches, k), schema).write.parquet(folder)
+    sums = rows.sparkSession.read.schema(schema).parquet(folder)
+    totals = sums.groupBy("_node", "feature", "_part").agg(*[F.max(f"_l{i}").alias(f"_p{i}") for i in range(k)])
+    parts = Window.partitionBy("_node", "feature").orderBy("_part")
+    earlier, all_parts = parts.rowsBetween(Window.unboundedPreceding, -1), parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = totals.select(
-        "_node", "feature", "_b",
-        *[F.coalesce(F.sum(f"_bt{i}").over(earlier), F.lit(0)).alias(f"_o{i}") for i in range(k)],
-        *[F.sum(f"_bt{i}").over(whole).alias(f"_t{i}") for i in range(k)],
+        "_node", "feature", "_part",
+        *[F.coalesce(F.sum(f"_p{i}").over(earlier), F.lit(0)).alias(f"_o{i}") for i in range(k)],
+        *[F.sum(f"_p{i}").over(all_parts).alias(f"_t{i}") for i in range(k)],
     )
-    cum = cum.join(offsets.select("_node", "feature", "_b", *[f"_o{i}" for i in range(k)], *[f"_t{i}" for i in range(k)]), on=["_node", "feature", "_b"])
-    return _gains(cum, k, criterion)
+    return _gains(sums.join(offsets, ["_node", "feature", "_part"]), k, criterion)
 
 
 def _gains(cum: DataFrame, k: int, criterion: str) -> DataFrame:
@@ -130,14 +131,14 @@ def _gains(cum: DataFrame, k: int, criterion: str) -> DataFrame:
 
 
 def best_splits(
-    rows: DataFrame, labels: list, criterion: str = "gini", features: str = "features", label: str = "label", buckets: int = 1
+    rows: DataFrame, labels: list, criterion: str = "gini", features: str = "features", label: str = "label"
 ) -> DataFrame:
     """The winning candidate of every node: highest gain, then lowest feature, then lowest threshold.
 
     A grouped minimum of (-gain, feature, threshold), combined map-side, so a node's
     candidates never meet in one task.
     """
-    gains = split_gains(rows, labels, criterion, features, label, buckets)
+    gains = split_gains(rows, labels, criterion, features, label)
     key = F.struct((-F.col("gain")).alias("neg"), F.col("feature").alias("feature"), F.col("threshold").alias("threshold"))
     best = gains.groupBy("_node").agg(F.min(F.struct(key.alias("k"), F.col("n_left"), F.col("n_right"))).alias("_b"))
     return best.select(
@@ -191,38 +192,26 @@ class TreeModel:
 
     def predict(self, df: DataFrame, features: str = "features", out: str = "prediction") -> DataFrame:
         """Route rows from the root: left when features[f] <= t; null, NaN or missing values go right."""
-        if len(self.nodes) <= 63:
-            return df.withColumn(out, self._expr(features))
-        return self._predict_by_levels(df, features, out)
-
-    def _expr(self, features: str) -> Column:
-        nodes = self.by_id()
-
-        def build(i):
-            n = nodes[i]
-            if n["left_id"] is None:
-                return F.lit(n["prediction"]).cast("int")
-            x = F.try_element_at(F.col(features), F.lit(n["feature"] + 1))
-            return F.when(x <= F.lit(n["threshold"]), build(n["left_id"])).otherwise(build(n["right_id"]))
-
-        return build(0)
-
-    def _predict_by_levels(self, df: DataFrame, features: str, out: str) -> DataFrame:
-        spark = df.sparkSession
-        splits = spark.createDataFrame(
-            [(n["node_id"], n["feature"] + 1, n["threshold"], n["left_id"], n["right_id"]) for n in self.nodes if n["left_id"] is not None],
-            "_node long, _f int, _t double, _l long, _r long",
-        )
-        leaves = spark.createDataFrame(
-            [(n["node_id"], n["prediction"]) for n in self.nodes if n["left_id"] is None], "_node long, _p int"
-        )
-        cur = df.withColumn("_node", F.lit(0).cast("bigint"))
-        for _ in range(self.max_depth()):
-            cur = cur.join(F.broadcast(splits), on="_node", how="left")
-            x = F.try_element_at(F.col(features), F.col("_f"))
-            nxt = F.when(F.col("_f").isNull(), F.col("_node")).when(x <= F.col("_t"), F.col("_l")).otherwise(F.col("_r"))
-            cur = cur.withColumn("_node", nxt).drop("_f", "_t", "_l", "_r")
-        return cur.join(F.broadcast(leaves), on="_node", how="left").withColumnRenamed("_p", out).drop("_node")
+        return df.withColumn(out, F.get(_node_table(self.nodes), node_of(self.nodes, features))["prediction"])
+
+
+def _node_table(nodes: list[dict]) -> Column:
+    """The nodes of a tree, by id, as one constant."""
+    fields = ("feature", "threshold", "left_id", "right_id", "prediction")
+    stored = json.dumps([{f: n[f] for f in fields} for n in nodes])
+    return F.from_json(F.lit(stored), "array<struct<feature: int, threshold: double, left_id: int, right_id: int, prediction: int>>")
+
+
+def node_of(nodes: list[dict], features: str) -> Column:
+    """The node that a row ends up in, found by one step down the tree for each level."""
+    table = _node_table(nodes)
+
+    def step(at: Column, _: Column) -> Column:
+        node = F.get(table, at)
+        goes_left = F.get(F.col(features), node["feature"]) <= node["threshold"]
+        return F.when(node["feature"].isNull(), at).when(goes_left, node["left_id"]).otherwise(node["right_id"])
+
+    return F.aggregate(F.array_repeat(F.lit(0), max(n["depth"] for n in nodes)), F.lit(0), step)
 
 
 def fit_tree(
@@ -233,21 +222,18 @@ def fit_tree(
     features: str = "features",
     label: str = "label",
     id_col: str = "row_id",
-    rows_per_bucket: int = 500_000,
 ) -> TreeModel:
     """Grow the tree greedily from depth 0 on valid rows (no null or NaN features).
 
     A node is a leaf when it has fewer than ``min_samples_split`` rows, is pure, is
-    at ``max_depth`` or has no split with two non-empty sides. Rows of each level
-    are checkpointed to the shared folder, so a lost executor costs one level. The
-    split search cuts each feature's values into one range per ``rows_per_bucket``
-    rows of the level (at most 64).
+    at ``max_depth`` or has no split with two non-empty sides. Rows are stored once
+    in the shared folder; each level finds their nodes from the tree grown so far.
     """
     _check_criterion(criterion)
-    spark = df.sparkSession
-    shared_dir(spark)
+    shared_dir(df.sparkSession)
     labels = sorted(r[0] for r in df.select(label).distinct().collect())
-    rows = df.select(id_col, features, label, F.lit(0).cast("bigint").alias("_node")).checkpoint()
+    stored = df.select(id_col, features, label).checkpoint()
+    rows = stored.withColumn("_node", F.lit(0).cast("bigint"))
     nodes: list[dict] = []
     open_ids, depth, next_id, level_seconds = [0], 0, 1, []
     while open_ids:
@@ -268,9 +254,7 @@ def fit_tree(
         chosen = {}
         if splittable:
             cand = rows.where(F.col("_node").isin(splittable))
-            level_rows = sum(level[i]["rows"] for i in splittable)
-            buckets = min(64, max(1, math.ceil(level_rows / rows_per_bucket)))
-            for r in best_splits(cand, labels, criterion, features, label, buckets).collect():
+            for r in best_splits(cand, labels, criterion, features, label).collect():
                 chosen[r["_node"]] = r
         new_open = []
         for i in open_ids:
@@ -281,13 +265,10 @@ def fit_tree(
                 next_id += 2
             nodes.append(level[i])
         if new_open:
-            table = spark.createDataFrame(
-                [(i, level[i]["feature"] + 1, level[i]["threshold"], level[i]["left_id"], level[i]["right_id"]) for i in chosen],
-                "_node long, _f int, _t double, _l long, _r long",
-            )
-            routed = rows.join(F.broadcast(table), on="_node", how="inner")
-            goes_left = F.element_at(F.col(features), F.col("_f")) <= F.col("_t")
-            rows = routed.select(id_col, features, label, F.when(goes_left, F.col("_l")).otherwise(F.col("_r")).alias("_node")).checkpoint()
+            # The children are leaves until the next level splits them.
+            children = [{"depth": depth + 1, "feature": None, "threshold": None, "left_id": None, "right_id": None, "prediction": None} for _ in new_open]
+            located = stored.withColumn("_node", node_of(nodes + children, features).cast("bigint"))
+            rows = located.where(F.col("_node") >= new_open[0])
         level_seconds.append(time.perf_counter() - t0)
         open_ids = new_open
         depth += 1

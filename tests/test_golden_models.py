@@ -128,11 +128,45 @@ def test_probabilities_sum_to_one(spark):
     assert sum(p["probabilities"]) == pytest.approx(1.0, abs=1e-6) and len(p["probabilities"]) == 10
 
 
-def test_bucketed_split_search_grows_the_same_tree(spark):
+def test_deep_trees_equal_an_exhaustive_search(spark):
     rng = np.random.default_rng(5)
-    x = np.round(rng.normal(size=(400, 3)), 1)
-    y = ((x[:, 0] > 0.2) & (x[:, 2] < 0.5)).astype(int)
-    df = _rows(spark, x.tolist(), y.tolist())
-    plain = tree.fit_tree(df, max_depth=4)
-    bucketed = tree.fit_tree(df, max_depth=4, rows_per_bucket=40)
-    assert plain.nodes == bucketed.nodes
+    x = np.round(rng.normal(size=(300, 3)), 1)
+    y = rng.integers(0, 3, 300)
+    rows = _rows(spark, x.tolist(), y.tolist())
+
+    def gini(labels):
+        return 1 - sum((np.bincount(labels) / len(labels)) ** 2)
+
+    expected, waiting = [], [(np.arange(300), 0)]
+    while waiting:
+        at, depth = waiting.pop(0)
+        best = None
+        for f in range(3):
+            for t in np.unique(x[at, f])[:-1] if depth < 9 and len(set(y[at])) > 1 else []:
+                left = x[at, f] <= t
+                gain = gini(y[at]) - left.mean() * gini(y[at][left]) - (~left).mean() * gini(y[at][~left])
+                best = min(best or (1,), (-round(gain, 12), f, t))
+        expected.append((len(at), depth, *(best[1:] if best else (None, None))))
+        if best:
+            left = x[at, best[1]] <= best[2]
+            waiting += [(at[left], depth + 1), (at[~left], depth + 1)]
+    model = tree.fit_tree(rows, max_depth=9)
+    # Without merging small partitions, the values of each feature lie in several.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    assert tree.fit_tree(rows, max_depth=4).nodes == model.cut(4).nodes
+    spark.conf.set(setting, "true")
+    assert [(n["rows"], n["depth"], n["feature"], n["threshold"]) for n in model.nodes] == expected
+    assert len(model.nodes) > 100
+
+    def walk(values):
+        node = model.nodes[0]
+        while node["left_id"] is not None:
+            value = values[node["feature"]] if node["feature"] < len(values) else None
+            node = model.nodes[node["left_id"] if value is not None and value <= node["threshold"] else node["right_id"]]
+        return node["prediction"]
+
+    odd = [[None, 0.1, 0.2], [float("nan"), 0.0, 0.0], [0.3], []]
+    asked = spark.createDataFrame([(i, v) for i, v in enumerate([*x.tolist(), *odd])], "row_id long, features array<double>")
+    found = {r.row_id: r.prediction for r in model.predict(asked).collect()}
+    assert found == {i: walk(v) for i, v in enumerate([*x.tolist(), *odd])}
