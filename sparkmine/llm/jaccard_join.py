@@ -5,9 +5,10 @@ k = (a + b)(1 - s)/(1 + s) elements. If the n-grams are hashed into somewhat mor
 k + 1 parts, most parts of two similar sets are equal. A signature is the content of one
 part; the k + 1 signatures of lowest hash are enough for any two similar sets of a size
 band to share one. Equal sets are one node from the start. Nodes that share a signature
-are first compared with two members only; all further pairs of the signature are compared
-unless both nodes are in one group already, so groups of copies stay cheap and no link
-between groups is missed.
+are first compared with two members only, then those outside the signature's largest group
+with one more. All further pairs of the signature are compared unless both nodes are in
+one group already, so groups of copies stay cheap and no link between groups is missed.
+Sizes and sketches rule out most pairs before any n-grams are moved.
 """
 
 from __future__ import annotations
@@ -114,13 +115,18 @@ def signatures(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.
 
 
 def _describe(docs: DataFrame, width: int) -> DataFrame:
+    """(doc_id, n_shingles, node, sketch columns) for every row."""
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             grams, bounds = document_sets(batch.column("text"), width)
-            columns = [batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(set_keys(grams, bounds))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node"])
+            sets = len(bounds) - 1
+            cell = np.repeat(np.arange(sets), np.diff(bounds)) * 512 + (mix(grams) % np.uint64(512)).astype(np.int64)
+            odd = np.packbits((np.bincount(cell, minlength=sets * 512) & 1).astype(np.uint8)).view(np.int64).reshape(sets, 8)
+            columns = [batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(set_keys(grams, bounds)), *[pa.array(odd[:, i].copy()) for i in range(8)]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", *_SKETCH])
 
-    return docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, node bigint")
+    return docs.mapInArrow(describe, f"doc_id bigint, n_shingles bigint, node bigint, {', '.join(f'{c} bigint' for c in _SKETCH)}")
 
 
 def _sign(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -142,20 +148,15 @@ def _sign(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _load_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(node, size, sketch columns, grams) for every wanted doc_id."""
+    """(node, grams) for every wanted doc_id."""
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             grams, bounds = document_sets(batch.column("text"), width)
-            sets = len(bounds) - 1
-            cell = np.repeat(np.arange(sets), np.diff(bounds)) * 512 + (mix(grams) % np.uint64(512)).astype(np.int64)
-            odd = np.packbits((np.bincount(cell, minlength=sets * 512) & 1).astype(np.uint8)).view(np.int64).reshape(sets, 8)
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(grams.view(np.int64)))
-            columns = [pa.array(set_keys(grams, bounds)), pa.array(np.diff(bounds)), *[pa.array(odd[:, i].copy()) for i in range(8)], lists]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "size", *_SKETCH, "grams"])
+            yield pa.RecordBatch.from_arrays([pa.array(set_keys(grams, bounds)), lists], ["node", "grams"])
 
-    chosen = docs.join(wanted, "doc_id", "left_semi")
-    return chosen.mapInArrow(load, f"node bigint, size bigint, {', '.join(f'{c} bigint' for c in _SKETCH)}, grams array<bigint>")
+    return docs.join(wanted, "doc_id", "left_semi").mapInArrow(load, "node bigint, grams array<bigint>")
 
 
 def _named(columns: list[str], end: str) -> list[Column]:
@@ -169,8 +170,13 @@ def _may_match(percent: int) -> Column:
     return sizes & (apart * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent))
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (node_a, node_b) whose sets are similar enough."""
+    """The links (a, b) among the ``pairs`` (node_a, node_b): those whose sets are similar enough."""
     left = pairs.join(sets.select(*_named(["node", "grams"], "a")), "node_a")
     both = left.join(sets.select(*_named(["node", "grams"], "b")), "node_b")
     common = F.size(F.array_intersect("grams_a", "grams_b")).cast("bigint")
@@ -178,6 +184,35 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(common * 100 >= total * percent).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
+def _open_signatures(shared: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Nodes of signatures that several groups of linked nodes share, with their ``component`` and the signature's ``largest`` one."""
+    groups = connected_components(links).withColumnRenamed("id", "node")
+    placed = shared.select("signature", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = placed.groupBy("signature", "component").agg(F.count("*").alias("nodes"))
+    largest = sizes.groupBy("signature").agg(F.max_by("component", "nodes").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    return placed.join(largest.select("signature", "largest"), "signature").join(nodes.select("node", "size", *_SKETCH), "node")
+
+
+def _with_one_member(placed: DataFrame, percent: int) -> DataFrame:
+    """Plausible pairs of a node outside its signature's largest group and one member of that group, drawn for each signature."""
+    draw = F.col("node").bitwiseXOR(F.col("signature"))
+    traits = ["node", "size", *_SKETCH]
+    drawn = placed.where("component = largest").groupBy("signature").agg(F.min_by(F.struct(*traits), draw).alias("member"))
+    drawn = drawn.select("signature", *[F.col(f"member.{c}").alias(f"{c}_b") for c in traits])
+    others = placed.where("component != largest").select("signature", *_named(traits, "a"))
+    return others.join(drawn, "signature").where(_may_match(percent))
+
+
+def _with_all_others(placed: DataFrame, percent: int) -> DataFrame:
+    """Plausible pairs of nodes that share a signature but no group; at least one of them is outside the largest group."""
+    traits = ["node", "size", *_SKETCH, "component"]
+    one = placed.select("signature", "largest", *_named(traits, "a"))
+    two = placed.where("component != largest").select("signature", *_named(traits, "b"))
+    # Two nodes outside the largest group would meet twice.
+    once = (F.col("component_a") == F.col("largest")) | (F.col("node_a") < F.col("node_b"))
+    return one.join(two, "signature").where((F.col("component_a") != F.col("component_b")) & once & _may_match(percent))
+
+
 def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose n-gram sets have a Jaccard similarity of ``percent`` or more.
 
@@ -189,31 +224,29 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     _describe(docs, width).write.parquet(f"{folder}/documents")
     described = spark.read.parquet(f"{folder}/documents")
-    nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-
-    _share(_sign(docs, width, percent)).write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
-    # Written first, so that Spark knows its size and moves the texts only if it is large.
-    nodes.join(shared.select("node").distinct(), "node", "left_semi").select("doc_id").write.parquet(f"{folder}/wanted")
-    _load_sets(docs, spark.read.parquet(f"{folder}/wanted"), width).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+    nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ["n_shingles", *_SKETCH]])
+    nodes = _store(nodes.withColumnRenamed("n_shingles", "size"), f"{folder}/nodes")
+    shared = _store(_share(_sign(docs, width, percent)), f"{folder}/shared")
 
     traits = ["node", "size", *_SKETCH]
     stars = shared.select(F.col("node").alias("a"), F.explode(F.array("least", "most")).alias("b")).where("a != b")
     stars = stars.select(F.least("a", "b").alias("node_a"), F.greatest("a", "b").alias("node_b")).distinct()
-    stars = stars.join(sets.select(*_named(traits, "a")), "node_a").join(sets.select(*_named(traits, "b")), "node_b")
-    _similar(stars.where(_may_match(percent)).select("node_a", "node_b"), sets, percent).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
+    stars = stars.join(nodes.select(*_named(traits, "a")), "node_a").join(nodes.select(*_named(traits, "b")), "node_b").where(_may_match(percent))
+    links, sets = None, None
+    for step, meet in enumerate([None, _with_one_member, _with_all_others]):
+        met = meet(_open_signatures(shared, nodes, links), percent) if meet else stars
+        pairs = met.select(F.least("node_a", "node_b").alias("node_a"), F.greatest("node_a", "node_b").alias("node_b")).distinct()
+        pairs = _store(pairs, f"{folder}/pairs{step}")
+        # N-grams are read again only for nodes in a pair, once each. The list is written first, so that Spark
+        # knows its size and moves the texts only if it is large.
+        wanted = nodes.join(pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")), "node", "left_semi")
+        wanted = wanted.join(sets, "node", "left_anti") if sets else wanted
+        loaded = _store(_load_sets(docs, _store(wanted.select("doc_id"), f"{folder}/wanted{step}"), width), f"{folder}/sets{step}")
+        sets = sets.union(loaded) if sets else loaded
+        found = _store(_similar(pairs, sets, percent), f"{folder}/links{step}")
+        links = links.union(found) if links else found
     groups = connected_components(links).withColumnRenamed("id", "node")
 
-    known = shared.select("signature", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = known.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    known = known.join(apart.select("signature"), "signature", "left_semi").join(sets.select(*traits), "node")
-    one, two = (known.select("signature", *_named([*traits, "component"], end)) for end in "ab")
-    unlinked = (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
-    rest = one.join(two, "signature").where(unlinked & _may_match(percent)).select("node_a", "node_b").distinct()
-    groups = connected_components(links.union(_similar(rest, sets, percent))).withColumnRenamed("id", "node")
-
     named = nodes.join(groups, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = groups.join(named, "component").select("node", "component_id")
     answers = nodes.join(named, "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
