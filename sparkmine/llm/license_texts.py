@@ -70,7 +70,22 @@ _GRANTS = ["licensed under", "released under", "distributed under", "available u
 LICENSE_NOTICES = [
     (license_id, f"{subject}{grant}{article} {name}.")
     for license_id, names in _NAMES.items() for name in names for subject in _SUBJECTS for grant in _GRANTS for article in ("", " the", " a", " the terms of the")
-] + [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in [*_NAMES, *LICENSE_TEXTS]]
+]
+
+# SPDX ids of each licence; the GNU ones also say whether later versions are allowed.
+_SPDX = [(i, f"{i}{end}") for i in _NAMES for end in (["", "-only", "-or-later"] if i.startswith(("GPL", "LGPL", "AGPL", "GFDL")) else [""])]
+LICENSE_NOTICES += [(license_id, f"SPDX-License-Identifier: {spdx}") for license_id, spdx in _SPDX]
+# A choice of two licences names both.
+LICENSE_NOTICES += [
+    (license_id, f"SPDX-License-Identifier: {first} OR {second}")
+    for one, first in _SPDX for two, second in _SPDX if one != two for license_id in (one, two)
+]
+
+# The lines of the usual file headers that name the licence and its version.
+LICENSE_NOTICES += [
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
+    ("MPL-2.0", "License, v. 2.0. If a copy of the MPL was not distributed with this"),
+]
 
 LICENSE_TEXTS |= {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("sparkmine.llm").joinpath("licenses").iterdir() if f.name.endswith(".txt")}
 

@@ -74,6 +74,14 @@ def test_every_common_licence_is_recognised(spark):
     assert {f for f in found if f[0] == len(ids)} == {(len(ids), i, n) for n, i in enumerate(["AGPL-3.0", "MPL-2.0", "BSD-3-Clause"])}
 
 
+def test_file_headers_and_spdx_expressions(spark):
+    header = '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.'
+    texts = [header, "// SPDX-License-Identifier: GPL-2.0-or-later", "/* SPDX-License-Identifier: Apache-2.0 OR MIT */", "SPDX-License-Identifier: Unheard-Of"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {(r.doc_id, r.license_id, r.line) for r in license_scan.scan_licenses(docs, license_scan.known_licenses(spark)).collect()}
+    assert found == {(0, "Apache-2.0", 0), (1, "GPL-2.0", None), (2, "Apache-2.0", None), (2, "MIT", None)}
+
+
 def test_first_of_repeated_lines_stays(spark):
     line = " ".join(f"word{i}" for i in range(60))
     texts = [None, "", f"{line}\nown line here", f"{line.upper()}.\n\nother words stand here", line]
