@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -98,6 +99,20 @@ def test_near_copies_that_mostly_repeat_one_word(spark):
     assert [tuple(r) for r in line_dedup.duplicate_lines(docs).collect()] == [(2, 0, 1, 0)]
 
 
+def test_line_search_leaves_no_shuffle_files(spark):
+    """The word pairs of all lines are far larger than the text; their shuffles must not pile up on disk."""
+    folders = [Path(str(folder)) for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def shuffled() -> set[Path]:
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    before = shuffled()
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat('some words that all lines share and then number ', id % 20) AS text")
+    repeats = line_dedup.duplicate_lines(docs)
+    assert not shuffled() - before
+    assert repeats.count() == 39
+
+
 def test_lines_with_changed_words_are_near_copies(spark):
     """Groups equal those of comparing every line with every other, for changed, added, dropped and repeated words."""
     rng = np.random.default_rng(3)
