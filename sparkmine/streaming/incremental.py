@@ -45,7 +45,7 @@ def _append_batch(table_dir: str):
 
 
 def start_incremental_load(
-    spark: SparkSession, inbox: str, table_dir: str, checkpoint: str, fmt: str = "parquet", files_per_batch: int = 1, available_now: bool = True
+    spark: SparkSession, inbox: str, table_dir: str, checkpoint: str, fmt: str = "parquet", files_per_batch: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
     """Start appending newly arrived export files of ``inbox`` to the play table at ``table_dir``."""
     stream = read_exports_stream(spark, inbox, fmt, files_per_batch)

@@ -58,3 +58,12 @@ def test_late_plays_reopen_only_their_neighbours(spark, tmp_path):
     assert found[dt.datetime(2024, 1, 1, 10)] == (dt.datetime(2024, 1, 1, 11), 3)
     assert found[dt.datetime(2024, 1, 7, 11)] == (dt.datetime(2024, 1, 7, 11, 30), 2)
     assert found[dt.datetime(2024, 1, 4, 10)] == (dt.datetime(2024, 1, 4, 10), 1)
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    inbox, table = str(tmp_path / "inbox"), tmp_path / "table"
+    for day in range(1, 5):
+        export(spark, inbox, [f"2024-01-0{day}T10:00:00Z"])
+    run_available(incremental.start_incremental_load(spark, inbox, str(table), str(tmp_path / "checkpoint")))
+    assert [folder.name for folder in table.glob("batch=*")] == ["batch=0"]
+    assert incremental.read_play_table(spark, str(table)).count() == 4
