@@ -89,7 +89,7 @@ def start_session_updates(
     table_dir: str,
     checkpoint: str,
     fmt: str = "parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> StreamingQuery:
