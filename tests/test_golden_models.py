@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import cluster_metrics as cm
 from sparkmine.operators import labeled, mlp, tree
+from sparkmine.operators.point_tiles import tile_sums
 
 
 def _rows(spark, feats, labels):
@@ -103,6 +104,12 @@ def test_tiled_silhouette_equals_one_tile(spark):
     assert small == pytest.approx(cm.silhouette(pts).collect()[0][0], abs=1e-9)
 
 
+def test_sums_of_a_point_leave_a_task_once_for_all_tiles(spark):
+    pts = spark.range(300).selectExpr("id AS _pid")
+    sums = tile_sums(pts, pts, "_pid", (300, 300), 10, lambda asks, others: np.full((len(asks), 1), float(len(others))), 1)
+    assert sorted((r._pid, r.sums) for r in sums.collect()) == [(i, [300.0]) for i in range(300)]
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(1)
     model = mlp.Model.init([5, 4, 3], seed=2)
