@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.llm import curve_search, decontamination, language_id, language_model, license_scan, line_dedup, packing, warc
 from sparkmine.llm.license_texts import LICENSE_TEXTS
+from sparkmine.session import shared_dir
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -173,3 +174,23 @@ def test_neighbours_reach_the_promised_recall(spark):
         scores[q] = -np.inf
         hits += len({*np.argsort(-scores)[:10].tolist()} & {r.vec_id for r in found if r.query_id == q})
     assert hits >= 0.9 * 10 * 75
+
+
+def test_line_search_stores_less_than_three_times_the_text(spark):
+    """Lines that share word pairs but are no near copies leave no trace of their pairs on disk."""
+    rng = np.random.default_rng(5)
+    texts = ["\n".join(" ".join(f"word{i}" for i in rng.zipf(1.3, 30) % 500) for _ in range(20)) for _ in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    stored = Path(shared_dir(spark).removeprefix("file:")) / "line_dedup"
+    before = set(stored.glob("*"))
+    line_dedup.duplicate_lines(docs)
+    (folder,) = set(stored.glob("*")) - before
+    assert sum(file.stat().st_size for file in folder.rglob("*.parquet")) < 3 * sum(map(len, texts))
+
+
+def test_many_near_copies_among_lines_of_one_word_pair(spark):
+    """Groups of near copies stay apart and whole where one word pair leads to all of them."""
+    families = [["extraordinarily", "incomprehensible", *(f"f{n}w{i}" for i in range(8))] for n in range(6)]
+    rows = [(60 * n + i, " ".join([*family[:9], f"end{i}"])) for n, family in enumerate(families) for i in range(60)]
+    found = {r.doc_id: r.kept_doc_id for r in line_dedup.duplicate_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {i: i // 60 * 60 for i, _ in rows if i % 60}
