@@ -19,15 +19,18 @@ def quarantine(raw: DataFrame, chunk: int = 100_000) -> DataFrame:
     """One row per rejected record: listener_id, source_file, ts (text as given), reason.
 
     Copies are counted with a grouped count, which combines map-side however many
-    copies one record has. The extra copies are then written back out in chunks of
+    copies one record has. It holds two hashes of a record instead of all its columns,
+    which take several times the room. The extra copies are then written back out in chunks of
     at most ``chunk`` rows spread over tasks, so a record copied a million times is
     not expanded by one task.
     """
     missing = raw.where(~is_clean()).select(
         "listener_id", "source_file", "ts", F.lit("missing_track_or_artist").alias("reason")
     )
-    cols = raw.columns
-    counted = raw.where(is_clean()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+    # Hashes pass over nulls, so which columns are null is hashed too.
+    record = [*[F.col(f"`{c}`") for c in raw.columns], *[F.col(f"`{c}`").isNull() for c in raw.columns]]
+    same = ["listener_id", "source_file", "ts", F.xxhash64(*record).alias("_hash"), F.xxhash64(F.lit(1), *record).alias("_second")]
+    counted = raw.where(is_clean()).groupBy(*same).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
     extra = F.col("_copies") - 1
     chunks = counted.select(
         "listener_id",
