@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sparkmine.llm import curve_search, decontamination, language_id, language_model, license_scan, line_dedup, packing, warc
@@ -194,3 +196,13 @@ def test_many_near_copies_among_lines_of_one_word_pair(spark):
     rows = [(60 * n + i, " ".join([*family[:9], f"end{i}"])) for n, family in enumerate(families) for i in range(60)]
     found = {r.doc_id: r.kept_doc_id for r in line_dedup.duplicate_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert found == {i: i // 60 * 60 for i, _ in rows if i % 60}
+
+
+def test_splitting_lines_takes_little_memory_however_full_a_batch_is():
+    text = "\n".join(" ".join(f"word{i}" for i in range(n, n + 20)) for n in range(0, 4000, 20))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(500)), "text": [text] * 500})
+    tracemalloc.start()
+    lines = sum(part.num_rows for part in line_dedup._split_lines([batch], 0.8))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert lines == 500 * 200 and peak < 64 << 20
