@@ -103,6 +103,16 @@ def test_genre_flow(plays, catalog):
     assert flow == {k: 1 for k in expected}
 
 
+def test_genre_flow_is_dealt_over_more_tasks_the_more_artists_follow_each_other(spark, monkeypatch):
+    """Few bytes of plays lead to many pairs of genres, which one task must not count alone."""
+    monkeypatch.setattr(genres, "TASK_TRANSITIONS", 50, raising=False)
+    plays = spark.range(400).selectExpr("id % 2 AS listener_id", "timestamp_seconds(id * 60) AS ts", "'t' AS track_uri", "1L AS ms_played", "concat('a', id * id % 211) AS artist")
+    catalog = spark.range(211).selectExpr("concat('a', id) AS artist", "'1' AS popularity", "array(concat('g', id % 20), concat('h', id % 7)) AS genres")
+    flow = genres.genre_flow(plays, catalog)
+    assert flow.select(F.spark_partition_id()).distinct().count() > 2
+    assert flow.groupBy("listener_id", "from_genre", "to_genre").count().where("count > 1").isEmpty()
+
+
 def test_streaks(plays):
     rows = sequences.listening_streaks(plays).collect()
     assert [(r["start_date"], r["end_date"], r["days"]) for r in rows] == [(dt.date(2024, 1, 1), dt.date(2024, 1, 3), 3)]
